@@ -96,3 +96,76 @@ def payload_checksum(text: Column) -> Column:
 
 def sha256_hex(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def value_text(text: Column, parsed: Column, path: str) -> Column:
+    """JSON text of the value at ``path``.
+
+    NULL when the key is absent, 'null' for an explicit null, strings quoted
+    and escaped.  Decimal numbers keep their digits (VARIANT stores them as
+    decimals) and a float written with a zero fraction keeps its '.0'.
+    ``parsed`` is the variant of ``text``.
+    """
+    sub = F.try_variant_get(parsed, path, "variant")
+    kind = variant_kind(sub)
+    raw = F.to_json(sub)
+    return (F.when(sub.isNull(), F.lit(None).cast("string"))
+            .when(kind == "null", F.lit("null"))
+            .when((kind == "float") & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
+            .otherwise(raw))
+
+
+def object_text(pairs: list[tuple[str, Column]]) -> Column:
+    """A compact JSON object from (key, JSON value text) pairs, in order.
+
+    A NULL value text is written as null.
+    """
+    parts: list[Column] = [F.lit("{")]
+    for i, (key, val) in enumerate(pairs):
+        parts.append(F.lit(("," if i else "") + json.dumps(key, ensure_ascii=False) + ":"))
+        parts.append(F.coalesce(val, F.lit("null")))
+    parts.append(F.lit("}"))
+    return F.concat(*parts)
+
+
+def array_items(text: Column) -> Column:
+    """Elements of a JSON array as compact JSON texts; NULL unless an array."""
+    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
+
+
+def is_object(parsed: Column) -> Column:
+    return F.regexp_extract(F.schema_of_variant(parsed), r"^([A-Z]+)", 1) == "OBJECT"
+
+
+def strip_meta_canonical(parsed: Column) -> Column:
+    """JVM-side canonical text for equality tests: keys sorted, '_' keys dropped.
+
+    Numbers compare by value (1 equals 1.0), as parsed JSON objects do.
+    """
+    m = parsed.try_cast("map<string,variant>")
+    kept = F.map_filter(m, lambda k, v: ~k.startswith("_"))
+    return F.to_json(F.to_variant_object(kept))
+
+
+def merge_objects_text(base: str | None, over: str | None) -> str | None:
+    """Shallow merge of two JSON objects, ``over`` winning on shared keys
+    (even with null), as compact JSON with sorted keys."""
+    if base is None or over is None:
+        return None
+    try:
+        a, b = json.loads(base), json.loads(over)
+    except (ValueError, TypeError):
+        return None
+    if not isinstance(a, dict) or not isinstance(b, dict):
+        return None
+    return json.dumps({**a, **b}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+
+
+@pandas_udf(StringType())
+def _merge_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([merge_objects_text(x, y) for x, y in zip(a, b)], dtype="object")
+
+
+def merge_objects(base: Column, over: Column) -> Column:
+    """Column form of ``merge_objects_text``."""
+    return _merge_udf(base, over)

@@ -16,11 +16,16 @@ from tributary.store import Store
 AS_OF = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
-def store_for(spark: SparkSession, tables_dir: str) -> Store:
-    """The store of one tables folder, under the session's shared folder."""
+def store_for(spark: SparkSession, tables_dir: str, scope: str) -> Store:
+    """The store of one job over one tables folder, under the shared folder.
+
+    Each job keeps its own scope, seeded from the folder's tables, so jobs
+    do not see one another's writes and their results do not depend on the
+    order they run in.
+    """
     prepare(spark)
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return Store(spark, f"{shared_dir(spark)}/tributary_store/{key}")
+    return Store(spark, f"{shared_dir(spark)}/tributary_store/{key}/{scope}")
 
 
 def run_once(store: Store, table: str, run_id: str, compute: Callable[[], DataFrame]) -> DataFrame:

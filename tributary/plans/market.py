@@ -92,7 +92,7 @@ def market_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reason per landed ticker response; rejects are written with their payload."""
     reasons = mk.reject_reasons(_read(spark, tables_dir, "ticker_responses"))
-    store = store_for(spark, tables_dir)
+    store = store_for(spark, tables_dir, "reject_rows")
     run_once(store, "ticker_rejects", "reject_rows",
              lambda: reasons.where(F.col("reason").isNotNull()).select(
                  "response_id", "poll_id", "coin_id", "fetched_at", "http_status", "reason",
@@ -149,7 +149,7 @@ def ticker_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the ticker batch into the raw store and return the merged store."""
-    store = store_for(spark, tables_dir)
+    store = store_for(spark, tables_dir, "raw_upsert")
     raw = _read(spark, tables_dir, "raw_payloads")
     return run_once(store, "raw_payloads", "raw_upsert",
                     lambda: mg.merge_raw(raw, ticker_batch(spark, tables_dir)))
@@ -183,7 +183,7 @@ def article_batch(raw: DataFrame) -> DataFrame:
 
 
 def unified_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = store_for(spark, tables_dir)
+    store = store_for(spark, tables_dir, "unified_upsert")
     raw = _read(spark, tables_dir, "raw_payloads")
     unified = _read(spark, tables_dir, "unified_records")
     return run_once(store, "unified_records", "unified_upsert",

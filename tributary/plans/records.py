@@ -93,3 +93,74 @@ def tags_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _records(spark, tables_dir).select(
         F.lit("unified").alias("origin"), F.col("id").cast("string").alias("ref"),
         rec.clean_tag_list(F.col("tags")).alias("tags"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; tests compare each job with it.
+
+# Python's str.strip() white space as an RE2 character class.
+_WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _clean_sql(column: str) -> str:
+    return f"nullif(substr(regexp_replace({column}, '^{_WS}+|{_WS}+$', '', 'g'), 1, 500), '')"
+
+
+_CLEAN_TAGS_SQL = (f"CASE WHEN len(list_filter(list_transform(tags, lambda t: regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g')),"
+                   " lambda t: t IS NOT NULL AND t <> '')) > 0 THEN list_filter(list_transform(tags, lambda t: "
+                   f"regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g')), lambda t: t IS NOT NULL AND t <> '') END")
+
+UNIFIED_VIEW_SQL = f"""
+SELECT id, source_type, source_id, {_clean_sql('title')} AS title, {_clean_sql('description')} AS description,
+       {_clean_sql('content')} AS content, {_clean_sql('author')} AS author, {_clean_sql('category')} AS category,
+       {_CLEAN_TAGS_SQL} AS tags, url, published_at, raw_id, created_at, updated_at, extra_data
+FROM unified_records
+"""
+
+FILTER_SOURCE_SQL = "SELECT id FROM unified_records WHERE source_type = 'rss'"
+
+FILTER_CATEGORY_SQL = "SELECT id FROM unified_records WHERE category ILIKE '%market%'"
+
+FILTER_AUTHOR_SQL = "SELECT id FROM unified_records WHERE author ILIKE '%desk%'"
+
+TEXT_SEARCH_SQL = "SELECT id FROM unified_records WHERE title ILIKE '%urgent%' OR description ILIKE '%urgent%'"
+
+FILTER_DATE_RANGE_SQL = """
+SELECT id FROM unified_records
+WHERE published_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00' AND published_at <= TIMESTAMPTZ '2024-02-29 23:59:59+00'
+"""
+
+SORT_RECORDS_SQL = """
+SELECT id, row_number() OVER (ORDER BY published_at DESC NULLS FIRST, id DESC) AS position FROM unified_records
+"""
+
+PAGINATE_SQL = """
+SELECT id, position - 100 AS position FROM (
+  SELECT id, row_number() OVER (ORDER BY created_at DESC NULLS FIRST, id DESC) AS position FROM unified_records)
+WHERE position BETWEEN 101 AND 150
+"""
+
+PAGE_TOTALS_SQL = """
+SELECT count(*) AS total_items, greatest(1, ceil(count(*) / 20.0))::BIGINT AS total_pages
+FROM unified_records
+WHERE source_type = 'api' AND (title ILIKE '%urgent%' OR description ILIKE '%urgent%')
+"""
+
+DATA_QUERY_SQL = f"""
+WITH hits AS (
+  SELECT * FROM unified_records
+  WHERE source_type = 'rss' AND category ILIKE '%markets%'
+    AND (title ILIKE '%report%' OR description ILIKE '%report%')
+    AND published_at >= TIMESTAMPTZ '2024-01-15 00:00:00+00'),
+ranked AS (SELECT *, row_number() OVER (ORDER BY title ASC NULLS LAST, id ASC) AS n FROM hits),
+totals AS (SELECT count(*) AS total_items, greatest(1, ceil(count(*) / 20.0))::BIGINT AS total_pages FROM hits)
+SELECT id, n - 20 AS position, {_clean_sql('title')} AS title, {_clean_sql('description')} AS description,
+       {_clean_sql('category')} AS category, published_at, total_items, total_pages
+FROM ranked, totals WHERE n BETWEEN 21 AND 40
+"""
+
+RECORDS_BY_SOURCE_SQL = """
+SELECT source_type, count(*) AS records FROM unified_records GROUP BY source_type
+UNION ALL SELECT '*', count(*) FROM unified_records
+"""

@@ -96,3 +96,73 @@ def batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.batch_summary(_runs(spark, tables_dir)).select(
         "day", F.col("processed").cast("long"), F.col("succeeded").cast("long"),
         F.col("failed").cast("long"), "elapsed_seconds")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the jobs above return; tests compare each job with it.  The
+# reporting instant is 2024-04-01 00:00:00 UTC.
+
+_LAST_24H = "started_at >= TIMESTAMPTZ '2024-03-31 00:00:00+00'"
+_LAST_720H = "started_at >= TIMESTAMPTZ '2024-03-02 00:00:00+00'"
+
+TRAILING_PERIOD_SQL = f"SELECT run_id FROM run_history WHERE {_LAST_24H}"
+
+LIST_RUNS_SQL = """
+SELECT run_id, row_number() OVER (ORDER BY started_at DESC, run_id ASC) AS position
+FROM run_history WHERE source_type = 'api' AND status = 'failed'
+QUALIFY position <= 10
+"""
+
+LATEST_RUNS_SQL = """
+WITH scoped AS (
+  SELECT '*' AS scope, * FROM run_history UNION ALL SELECT source_type AS scope, * FROM run_history),
+kinds AS (
+  SELECT scope, 'any' AS kind, run_id, started_at, completed_at FROM scoped
+  UNION ALL SELECT scope, status, run_id, started_at, completed_at FROM scoped WHERE status IN ('success', 'failed'))
+SELECT scope, kind, run_id, completed_at FROM kinds
+QUALIFY row_number() OVER (PARTITION BY scope, kind ORDER BY started_at DESC, run_id DESC) = 1
+"""
+
+LOAD_STATUS_SQL = """
+SELECT r.status AS last_status, coalesce(r.completed_at, r.started_at) AS last_run_at
+FROM (SELECT 1) AS one LEFT JOIN (
+  SELECT * FROM run_history ORDER BY started_at DESC, run_id DESC LIMIT 1) AS r ON true
+"""
+
+RUN_SUCCESS_RATE_SQL = f"""
+SELECT count(*) AS runs, coalesce(avg(CASE WHEN status = 'success' THEN 1.0 ELSE 0.0 END), 0.0) AS success_rate
+FROM run_history WHERE {_LAST_720H}
+"""
+
+RUN_AVG_DURATION_SQL = f"SELECT coalesce(avg(duration_seconds), 0.0) AS avg_duration FROM run_history WHERE {_LAST_720H}"
+
+RUNS_BY_STATUS_SQL = f"""
+SELECT s.status, count(r.run_id) AS runs
+FROM (VALUES ('running'), ('success'), ('failed'), ('partial')) AS s(status)
+LEFT JOIN (SELECT * FROM run_history WHERE {_LAST_24H}) AS r ON r.status = s.status
+GROUP BY s.status
+"""
+
+DURATION_BY_SOURCE_SQL = f"""
+SELECT source_type, avg(duration_seconds) AS avg_duration FROM run_history
+WHERE {_LAST_24H} AND duration_seconds IS NOT NULL
+GROUP BY source_type HAVING avg(duration_seconds) <> 0
+"""
+
+SOURCE_FRESHNESS_SQL = """
+SELECT source_type, epoch_us(max(completed_at)) / 1e6 AS last_success_epoch FROM run_history
+WHERE status = 'success' AND completed_at IS NOT NULL GROUP BY source_type
+"""
+
+FAILED_SKIPPED_TOTALS_SQL = f"""
+SELECT coalesce(sum(records_failed), 0)::BIGINT AS failed, coalesce(sum(records_skipped), 0)::BIGINT AS skipped
+FROM run_history WHERE {_LAST_24H}
+"""
+
+BATCH_SUMMARY_SQL = """
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS processed,
+       count(*) FILTER (WHERE status = 'success') AS succeeded, count(*) FILTER (WHERE status = 'failed') AS failed,
+       coalesce(sum(duration_seconds), 0.0) AS elapsed_seconds
+FROM run_history GROUP BY 1
+"""

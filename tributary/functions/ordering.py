@@ -63,8 +63,10 @@ def pair_with_next(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_
     following = firsts.select(*group_cols, "_bucket",
                               F.lead("_first").over(wb).alias("_follow"))
     joined = nxt.join(following, [*group_cols, "_bucket"], "left")
-    out = joined
+    # Decide once whether the successor is in the same bucket, before any
+    # successor column is overwritten.
+    out = joined.withColumn("_in_bucket", F.col(tie_col + suffix).isNotNull())
     for c in cols:
-        out = out.withColumn(c + suffix, F.when(F.col(tie_col + suffix).isNotNull(), F.col(c + suffix))
+        out = out.withColumn(c + suffix, F.when(F.col("_in_bucket"), F.col(c + suffix))
                              .otherwise(F.col("_follow")[c]))
-    return out.drop("_bucket", "_follow")
+    return out.drop("_bucket", "_follow", "_in_bucket")

@@ -166,3 +166,84 @@ SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS processed
        coalesce(sum(duration_seconds), 0.0) AS elapsed_seconds
 FROM run_history GROUP BY 1
 """
+
+RUN_LEDGER_SQL = """
+WITH e AS (SELECT DISTINCT * FROM run_events),
+s AS (SELECT * FROM e WHERE event = 'start'),
+f AS (SELECT * FROM e WHERE event = 'finish')
+SELECT s.run_id, s.source_type, coalesce(f.status, 'running') AS status, s.event_at AS started_at,
+       f.event_at AS completed_at, (epoch_us(f.event_at) - epoch_us(s.event_at)) / 1e6 AS duration_seconds,
+       CASE WHEN f.run_id IS NULL THEN 0 ELSE f.records_extracted END AS records_extracted,
+       CASE WHEN f.run_id IS NULL THEN 0 ELSE f.records_transformed END AS records_transformed,
+       CASE WHEN f.run_id IS NULL THEN 0 ELSE f.records_loaded END AS records_loaded,
+       CASE WHEN f.run_id IS NULL THEN 0 ELSE f.records_skipped END AS records_skipped,
+       CASE WHEN f.run_id IS NULL THEN 0 ELSE f.records_failed END AS records_failed,
+       f.error_message, CASE WHEN f.run_id IS NULL THEN s.checkpoint_data ELSE f.checkpoint_data END AS checkpoint_data
+FROM s LEFT JOIN f USING (run_id)
+"""
+
+_LATEST = "(SELECT * FROM run_history {} ORDER BY started_at DESC, run_id DESC LIMIT 1)"
+
+ETL_STATS_SQL = f"""
+SELECT (SELECT count(*) FROM unified_records) AS total_records,
+       (SELECT count(*) FROM run_history WHERE {_LAST_24H}) AS runs_last_period,
+       (SELECT coalesce(avg(CASE WHEN status = 'success' THEN 1.0 ELSE 0.0 END), 0.0)
+          FROM run_history WHERE {_LAST_24H}) AS success_rate,
+       (SELECT coalesce(avg(duration_seconds), 0.0) FROM run_history WHERE {_LAST_24H}) AS avg_duration,
+       (SELECT run_id FROM {_LATEST.format('')}) AS last_run_id,
+       (SELECT status FROM {_LATEST.format('')}) AS last_run_status,
+       (SELECT completed_at FROM {_LATEST.format("WHERE status = 'success'")}) AS last_success_at,
+       (SELECT completed_at FROM {_LATEST.format("WHERE status = 'failed'")}) AS last_failure_at
+"""
+
+METRICS_TABLE_SQL = f"""
+SELECT 'records_total' AS metric, 'source' AS label, source_type AS label_value, count(*)::DOUBLE AS value
+FROM unified_records GROUP BY source_type
+UNION ALL SELECT 'etl_runs_24h', 'status', status, runs::DOUBLE FROM ({RUNS_BY_STATUS_SQL})
+UNION ALL SELECT 'etl_duration_seconds', 'source', source_type, avg_duration FROM ({DURATION_BY_SOURCE_SQL})
+UNION ALL SELECT 'etl_last_success_timestamp', 'source', source_type, last_success_epoch FROM ({SOURCE_FRESHNESS_SQL})
+UNION ALL SELECT 'etl_failed_records_24h', '', '', failed::DOUBLE FROM ({FAILED_SKIPPED_TOTALS_SQL})
+UNION ALL SELECT 'etl_skipped_records_24h', '', '', skipped::DOUBLE FROM ({FAILED_SKIPPED_TOTALS_SQL})
+"""
+
+_RUN_PAIRS_SQL = """
+WITH p AS (
+  SELECT run_id AS run_a, lead(run_id) OVER w AS run_b, source_type, status AS status_a, lead(status) OVER w AS status_b,
+         records_loaded AS la, lead(records_loaded) OVER w AS lb, duration_seconds AS da,
+         lead(duration_seconds) OVER w AS db, lead(started_at) OVER w AS started_b
+  FROM run_history WINDOW w AS (PARTITION BY source_type ORDER BY started_at, run_id))
+SELECT run_a, run_b, source_type, status_a, status_b, started_b,
+       CASE WHEN la <> 0 AND lb <> 0 THEN lb - la END AS records_diff,
+       CASE WHEN la <> 0 AND lb <> 0 THEN (lb - la)::DOUBLE / la * 100 END AS records_pct,
+       CASE WHEN da <> 0 AND db <> 0 THEN db - da END AS duration_diff,
+       CASE WHEN da <> 0 AND db <> 0 THEN (db - da) / da * 100 END AS duration_pct
+FROM p WHERE run_b IS NOT NULL
+"""
+
+RUN_COMPARE_SQL = f"""
+SELECT run_a, run_b, source_type, status_a, status_b, records_diff, records_pct, duration_diff, duration_pct
+FROM ({_RUN_PAIRS_SQL})
+"""
+
+_ANOMALY_ROWS_SQL = f"""
+WITH c AS ({_RUN_PAIRS_SQL})
+SELECT run_a, run_b, source_type, started_b, 'record_count_anomaly' AS anomaly_type,
+       CASE WHEN abs(records_pct) > 90 THEN 'high' ELSE 'medium' END AS severity,
+       printf('Record count changed by %.1f%%', records_pct) AS description
+FROM c WHERE abs(records_pct) > 50
+UNION ALL
+SELECT run_a, run_b, source_type, started_b, 'duration_anomaly', 'medium',
+       printf('Duration increased by %.1f%%', duration_pct)
+FROM c WHERE duration_pct > 100
+UNION ALL
+SELECT run_a, run_b, source_type, started_b, 'status_change', CASE WHEN status_b = 'failed' THEN 'high' ELSE 'low' END,
+       'Status changed from ' || status_a || ' to ' || status_b
+FROM c WHERE status_a <> status_b
+"""
+
+RUN_ANOMALIES_SQL = f"SELECT run_a, run_b, anomaly_type, severity, description FROM ({_ANOMALY_ROWS_SQL})"
+
+RUN_HISTORY_ANOMALIES_SQL = f"""
+SELECT source_type, anomaly_type, severity, count(*) AS anomalies, max(started_b) AS latest_at
+FROM ({_ANOMALY_ROWS_SQL}) GROUP BY source_type, anomaly_type, severity
+"""

@@ -237,3 +237,36 @@ def run_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
         loaded.cast("long").alias("records_loaded"), F.col("records_skipped").cast("long"),
         F.col("records_failed").cast("long"),
         F.when(F.col("records_failed") == 0, F.lit("success")).otherwise(F.lit("partial")).alias("status"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what the scans above return; tests compare each job with it.
+
+_LISTED_COINS_SQL = """
+SELECT l.poll_id, l.poll_kind, e.key::BIGINT AS position, e.value ->> 'id' AS coin_id, e.value ->> 'name' AS name,
+       e.value ->> 'symbol' AS symbol, TRY_CAST(e.value ->> 'rank' AS BIGINT) AS rank,
+       TRY_CAST(e.value ->> 'is_new' AS BOOLEAN) AS is_new, TRY_CAST(e.value ->> 'is_active' AS BOOLEAN) AS is_active
+FROM coin_lists AS l, json_each(l.body) AS e
+WHERE l.http_status = 200 AND json_valid(l.body) AND json_type(l.body) = 'ARRAY'
+"""
+
+TICKER_SCAN_SQL = f"""
+SELECT poll_id, position, coin_id, name, symbol, rank, is_new, is_active FROM ({_LISTED_COINS_SQL})
+"""
+
+ACTIVE_COINS_SQL = f"""
+SELECT poll_id, coin_id, position FROM (
+  SELECT *, row_number() OVER (PARTITION BY poll_id ORDER BY position) AS n
+  FROM ({_LISTED_COINS_SQL}) WHERE poll_kind = 'full' AND is_active)
+WHERE n <= 100 AND coin_id IS NOT NULL AND coin_id <> ''
+"""
+
+FETCH_PROVENANCE_SQL = """
+SELECT 'coinpaprika' AS provider, response_id AS record_id,
+       strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS fetched_at_text
+FROM ticker_responses
+UNION ALL
+SELECT 'coingecko', page_response_id, strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f')
+FROM market_pages
+"""

@@ -116,8 +116,10 @@ def daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coin_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily close, high, low and fetch count per coin and provider."""
-    t = _accepted_tickers(spark, tables_dir)
-    t = src.dedupe_deliveries(t, ["poll_id", "coin_id", "fetched_at", "body"], "response_id").select(
+    # A re-delivery repeats its fetch's time and body, so it changes neither
+    # the close, high and low nor the count of distinct fetch times: no
+    # shuffle of bodies is needed to drop it.
+    t = _accepted_tickers(spark, tables_dir).select(
         F.lit(src.TICKER_PROVIDER).alias("provider"), "coin_id", "fetched_at",
         F.col("response_id").alias("record_id"),
         F.try_variant_get(F.col("_v"), "$.quotes.USD.price", "double").alias("price"))

@@ -141,7 +141,8 @@ def offset_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept and skipped record counts per file against its source's offset."""
     summary = file_summaries(src.latest_landings(_files(spark, tables_dir)))
     cps = read_table(spark, tables_dir, "checkpoint_state").select("source_name", "last_offset")
-    joined = summary.join(F.broadcast(cps), "source_name", "left")
+    # One row per source: adaptive execution broadcasts it once measured small.
+    joined = summary.join(cps, "source_name", "left")
     skipped = F.least(F.col("records"), F.greatest(F.coalesce("last_offset", F.lit(0)), F.lit(0)))
     return joined.select("file_name", (F.col("records") - skipped).cast("long").alias("kept"),
                          skipped.cast("long").alias("skipped"))

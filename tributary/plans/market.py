@@ -89,6 +89,49 @@ def market_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
                       *[c for c in UNIFIED_FIELDS if c != "content"])
 
 
+def _market_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status-200 object ticker and every market page row, as
+    (provider, record_id, position, fetched_at, _v): position is the row's
+    place in its page, 0 for tickers."""
+    t = _object_tickers(spark, tables_dir).select(
+        F.lit(src.TICKER_PROVIDER).alias("provider"), F.col("response_id").alias("record_id"),
+        F.lit(0).cast("long").alias("position"), "fetched_at", "_v")
+    m = src.market_page_scan(_read(spark, tables_dir, "market_pages")).select(
+        F.lit(src.MARKET_PROVIDER).alias("provider"), F.col("page_response_id").alias("record_id"),
+        F.col("position").cast("long"), "fetched_at", F.try_parse_json("record").alias("_v"))
+    return t.unionByName(m)
+
+
+def snapshot_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily snapshot key of every ticker and market row:
+    '<provider>:<coin id>:<UTC fetch day>', a missing id empty."""
+    rows = _market_records(spark, tables_dir)
+    coin = F.try_variant_get(F.col("_v"), "$.id", "string")
+    key = F.when(F.col("provider") == src.TICKER_PROVIDER,
+                 mk.snapshot_key(src.TICKER_PROVIDER, coin, F.col("fetched_at"))) \
+        .otherwise(mk.snapshot_key(src.MARKET_PROVIDER, coin, F.col("fetched_at")))
+    return rows.select("provider", "record_id", "position", key.alias("source_key"))
+
+
+def coin_title_url(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title '<name> (<SYMBOL>)' ('Unknown' for a missing name) and the
+    provider's coin page URL of every ticker and market row."""
+    rows = _market_records(spark, tables_dir)
+    coin = F.coalesce(F.try_variant_get(F.col("_v"), "$.id", "string"), F.lit(""))
+    base = F.when(F.col("provider") == src.TICKER_PROVIDER, F.lit(mk.TICKER_URL)).otherwise(F.lit(mk.MARKET_URL))
+    return rows.select("provider", "record_id", "position", mk.title_text(F.col("_v")).alias("title"),
+                       F.concat(base, coin).alias("url"))
+
+
+def iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """last_updated of every ticker and market row, as text and parsed from
+    ISO-8601 with 'Z' or an offset (NULL when absent or in another shape)."""
+    rows = _market_records(spark, tables_dir)
+    text = F.try_variant_get(F.col("_v"), "$.last_updated", "string")
+    return rows.select("provider", "record_id", "position", text.alias("last_updated"),
+                       mk.iso_timestamp(text).alias("parsed"))
+
+
 def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reason per landed ticker response; rejects are written with their payload."""
     reasons = mk.reject_reasons(_read(spark, tables_dir, "ticker_responses"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -109,8 +110,15 @@ def value_text(text: Column, parsed: Column, path: str) -> Column:
     sub = F.try_variant_get(parsed, path, "variant")
     kind = variant_kind(sub)
     raw = F.to_json(sub)
+    # VARIANT drops the sign of a negative zero; take such a literal from
+    # the text instead (only looked up when the value is zero).
+    key = path.rsplit(".", 1)[-1]
+    neg_zero = F.regexp_extract(
+        text, '"' + re.escape(key) + r'"\s*:\s*(-0(?:\.0*)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1)
+    is_zero = F.try_variant_get(sub, "$", "double") == F.lit(0.0)
     return (F.when(sub.isNull(), F.lit(None).cast("string"))
             .when(kind == "null", F.lit("null"))
+            .when((kind == "float") & is_zero & (neg_zero != ""), neg_zero)
             .when((kind == "float") & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
             .otherwise(raw))
 

@@ -123,14 +123,21 @@ def value_text(text: Column, parsed: Column, path: str) -> Column:
             .otherwise(raw))
 
 
-def object_text(pairs: list[tuple[str, Column]]) -> Column:
-    """A compact JSON object from (key, JSON value text) pairs, in order.
+# Separators of stored JSON documents (extra_data): ', ' between members
+# and ': ' after keys, as in the unified store.  Raw payloads are compact.
+ITEM_SEP, KEY_SEP = ", ", ": "
 
-    A NULL value text is written as null.
+
+def object_text(pairs: list[tuple[str, Column]], compact: bool = False) -> Column:
+    """A JSON object from (key, JSON value text) pairs, in order.
+
+    A NULL value text is written as null.  Separators are those of the
+    stored documents unless ``compact``.
     """
+    item_sep, key_sep = (",", ":") if compact else (ITEM_SEP, KEY_SEP)
     parts: list[Column] = [F.lit("{")]
     for i, (key, val) in enumerate(pairs):
-        parts.append(F.lit(("," if i else "") + json.dumps(key, ensure_ascii=False) + ":"))
+        parts.append(F.lit((item_sep if i else "") + json.dumps(key, ensure_ascii=False) + key_sep))
         parts.append(F.coalesce(val, F.lit("null")))
     parts.append(F.lit("}"))
     return F.concat(*parts)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 def parse_object_map(text: Column) -> Column:
@@ -148,6 +148,33 @@ def array_items(text: Column) -> Column:
     return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
 
 
+def _compact_items(text: str | None) -> list[str] | None:
+    try:
+        value = json.loads(text) if text is not None else None
+    except ValueError:
+        return None
+    if not isinstance(value, list):
+        return None
+    return [json.dumps(item, separators=(",", ":"), ensure_ascii=False) for item in value]
+
+
+@pandas_udf(ArrayType(StringType()))
+def _compact_items_udf(s: pd.Series) -> pd.Series:
+    return s.map(_compact_items)
+
+
+def array_item_texts(text: Column) -> Column:
+    """Elements of a JSON array as compact JSON texts in their key order,
+    numbers written as a JSON round trip writes them (1667703300.8, not
+    1.6677033008E9); NULL unless an array.
+
+    Spark's JSON reader re-prints numbers in Java notation when it keeps an
+    element as text, so records that are stored or compared as text go
+    through this Arrow-batched helper instead.
+    """
+    return _compact_items_udf(text)
+
+
 def is_object(parsed: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(parsed), r"^([A-Z]+)", 1) == "OBJECT"
 

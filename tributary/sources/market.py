@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.jsontext import array_items, is_object
+from tributary.functions.jsontext import array_item_texts, array_items, is_object
 
 TICKER_PROVIDER = "coinpaprika"
 MARKET_PROVIDER = "coingecko"
@@ -126,7 +126,7 @@ def market_page_scan(market_pages: DataFrame, page_size: int = MARKET_PAGE_SIZE,
         .select("page_response_id")
     pages = market_pages.join(taken, "page_response_id", "left_semi")
     rows = pages.select("page_response_id", "poll_id", "page", "fetched_at",
-                        F.posexplode(array_items(F.col("body"))).alias("position", "record"))
+                        F.posexplode(array_item_texts(F.col("body"))).alias("position", "record"))
     return rows.select(
         "poll_id", "page", F.col("position").cast("long"),
         F.try_variant_get(F.try_parse_json("record"), "$.id", "string").alias("coin_id"),

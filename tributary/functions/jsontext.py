@@ -7,7 +7,7 @@ import json
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
@@ -99,28 +99,52 @@ def sha256_hex(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
-def value_text(text: Column, parsed: Column, path: str) -> Column:
-    """JSON text of the value at ``path``.
+_NUMBER_HEADS = ("DECIMAL", "DOUBLE", "FLOAT")
 
-    NULL when the key is absent, 'null' for an explicit null, strings quoted
-    and escaped.  Decimal numbers keep their digits (VARIANT stores them as
-    decimals) and a float written with a zero fraction keeps its '.0'.
-    ``parsed`` is the variant of ``text``.
-    """
-    sub = F.try_variant_get(parsed, path, "variant")
-    kind = variant_kind(sub)
-    raw = F.to_json(sub)
-    # VARIANT drops the sign of a negative zero; take such a literal from
-    # the text instead (only looked up when the value is zero).
+
+def _neg_zero_literal(text: Column, path: str) -> Column:
+    """The literal of a negative zero written for the last key of ``path``
+    in ``text`` ('-0.0', '-0'), else ''.  VARIANT drops the sign of a
+    negative zero, so such a literal is taken from the text."""
     key = path.rsplit(".", 1)[-1]
-    neg_zero = F.regexp_extract(
+    return F.regexp_extract(
         text, '"' + re.escape(key) + r'"\s*:\s*(-0(?:\.0*)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1)
-    is_zero = F.try_variant_get(sub, "$", "double") == F.lit(0.0)
-    return (F.when(sub.isNull(), F.lit(None).cast("string"))
-            .when(kind == "null", F.lit("null"))
-            .when((kind == "float") & is_zero & (neg_zero != ""), neg_zero)
-            .when((kind == "float") & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
-            .otherwise(raw))
+
+
+def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
+                     paths: list[tuple[str, str]]) -> DataFrame:
+    """Add, for each (column name, JSON path), the JSON text of the value
+    at that path of ``parsed_col`` (the variant of ``text_col``).
+
+    NULL when the key is absent, 'null' for an explicit null, strings
+    quoted and escaped.  Decimal numbers keep their digits (VARIANT stores
+    them as decimals), a float written with a zero fraction keeps its '.0',
+    and a negative zero keeps its sign.
+
+    Each path is read once, its type once, and its text once: the work is
+    staged over three projections because sub-expressions inside CASE
+    branches are not shared.
+    """
+    n = len(paths)
+    parsed = F.col(parsed_col)
+    staged = df.select("*", *[F.try_variant_get(parsed, path, "variant").alias(f"_vt_s{i}")
+                              for i, (_, path) in enumerate(paths)])
+    staged = staged.select("*", *[c for i in range(n) for c in (
+        F.regexp_extract(F.schema_of_variant(f"_vt_s{i}"), r"^([A-Z]+)", 1).alias(f"_vt_h{i}"),
+        F.to_json(f"_vt_s{i}").alias(f"_vt_j{i}"))])
+    outs = []
+    for i, (name, path) in enumerate(paths):
+        sub, head, raw = F.col(f"_vt_s{i}"), F.col(f"_vt_h{i}"), F.col(f"_vt_j{i}")
+        number = head.isin(*_NUMBER_HEADS)
+        zero = F.try_variant_get(sub, "$", "double") == F.lit(0.0)
+        neg = _neg_zero_literal(F.col(text_col), path)
+        outs.append(F.when(sub.isNull(), F.lit(None).cast("string"))
+                    .when(F.is_variant_null(sub), F.lit("null"))
+                    .when(number & zero & (neg != ""), neg)
+                    .when(number & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
+                    .otherwise(raw).alias(name))
+    temps = [f"_vt_{k}{i}" for i in range(n) for k in "shj"]
+    return staged.select("*", *outs).drop(*temps)
 
 
 # Separators of stored JSON documents (extra_data): ', ' between members

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.jsontext import object_text, value_text, variant_kind
+from tributary.functions.jsontext import object_text, variant_kind, with_value_texts
 
 TICKER_AUTHOR = "CoinPaprika"
 MARKET_AUTHOR = "CoinGecko"
@@ -61,9 +61,14 @@ def _present_null(v: Column, path: str) -> Column:
     return sub.isNotNull() & F.is_variant_null(sub)
 
 
-def extra_text(body: Column, v: Column, spec) -> Column:
-    return object_text([(key, F.coalesce(value_text(body, v, path), F.lit(default)) if default is not None
-                          else value_text(body, v, path)) for key, path, default in spec])
+def with_extra_text(df: DataFrame, text_col: str, parsed_col: str, spec, name: str) -> DataFrame:
+    """Add ``name``: the JSON object of ``spec`` (key, path, default text
+    when absent) over the parsed record, numbers as written."""
+    cols = [(f"_ex{i}", path) for i, (_, path, _) in enumerate(spec)]
+    out = with_value_texts(df, text_col, parsed_col, cols)
+    pairs = [(key, F.coalesce(F.col(f"_ex{i}"), F.lit(default)) if default is not None else F.col(f"_ex{i}"))
+             for i, (key, _, default) in enumerate(spec)]
+    return out.withColumn(name, object_text(pairs)).drop(*[c for c, _ in cols])
 
 
 def _money(v: Column, path: str, decimals: int) -> Column:
@@ -149,12 +154,13 @@ def normalize_tickers(df: DataFrame) -> DataFrame:
         "tags": tags(v, "$.rank", "$.quotes.USD.percent_change_24h", "$.is_new"),
         "url": F.concat(F.lit(TICKER_URL), F.coalesce(_get(v, "$.id", "string"), F.lit(""))),
         "published_at": F.coalesce(iso_timestamp(_get(v, "$.last_updated", "string")), F.col("fetched_at")),
-        "extra_data": extra_text(F.col("body"), v, TICKER_EXTRA),
+        "extra_data": F.col("_extra"),
     }
-    out = df.withColumn("reject_reason", reason).withColumn("rejected", ~ok)
+    out = with_extra_text(df, "body", "_v", TICKER_EXTRA, "_extra")
+    out = out.withColumn("reject_reason", reason).withColumn("rejected", ~ok)
     for name, col in fields.items():
         out = out.withColumn(name, F.when(ok, col))
-    return out
+    return out.drop("_extra")
 
 
 def market_reject_reason(v: Column) -> Column:
@@ -184,12 +190,13 @@ def normalize_markets(df: DataFrame) -> DataFrame:
         "tags": tags(v, "$.market_cap_rank", "$.price_change_percentage_24h", None),
         "url": F.concat(F.lit(MARKET_URL), F.coalesce(_get(v, "$.id", "string"), F.lit(""))),
         "published_at": F.when(last.isNotNull(), F.coalesce(iso_timestamp(last), F.col("fetched_at"))),
-        "extra_data": extra_text(F.col("record"), v, MARKET_EXTRA),
+        "extra_data": F.col("_extra"),
     }
+    out = with_extra_text(out, "record", "_v", MARKET_EXTRA, "_extra")
     out = out.withColumn("reject_reason", reason).withColumn("rejected", ~ok)
     for name, col in fields.items():
         out = out.withColumn(name, F.when(ok, col))
-    return out
+    return out.drop("_extra")
 
 
 def reject_reasons(tickers: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def fetch_provenance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quote_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _object_tickers(spark, tables_dir)
-    return t.select("response_id", mk.extra_text(F.col("body"), F.col("_v"), mk.TICKER_EXTRA).alias("extra_data"))
+    return mk.with_extra_text(t, "body", "_v", mk.TICKER_EXTRA, "extra_data").select("response_id", "extra_data")
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

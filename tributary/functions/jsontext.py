@@ -18,6 +18,20 @@ def parse_object_map(text: Column) -> Column:
     return F.try_parse_json(text).try_cast("map<string,variant>")
 
 
+def with_parsed_json(df: DataFrame, text_col: str, name: str = "_v") -> DataFrame:
+    """Add ``name``: the VARIANT of the JSON text ``text_col`` (NULL when
+    invalid), parsed once per row at this point of the plan.
+
+    A parsed column used by several filter conditions would otherwise be
+    substituted into each of them when the filters are pushed down, so the
+    text would be parsed once per condition, and below any repartition
+    that spread the rows over the cluster.  A value produced by a generator
+    is not substituted, so the parse runs exactly once, after the spread.
+    """
+    parsed = F.struct(F.try_parse_json(text_col).alias(name))
+    return df.select("*", F.inline(F.array(parsed)))
+
+
 def variant_kind(value: Column) -> Column:
     """Runtime type tag of a JSON value: null, bool, int, float, str, list, dict.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.jsontext import object_text, variant_kind, with_value_texts
+from tributary.functions.jsontext import object_text, variant_kind, with_parsed_json, with_value_texts
 
 TICKER_AUTHOR = "CoinPaprika"
 MARKET_AUTHOR = "CoinGecko"
@@ -175,7 +175,7 @@ def normalize_markets(df: DataFrame) -> DataFrame:
     ``df`` needs record (element JSON text) and fetched_at.  An absent
     last_updated gives a NULL date; an unparseable one the fetch time.
     """
-    out = df.withColumn("_v", F.try_parse_json("record"))
+    out = with_parsed_json(df, "record")
     v = F.col("_v")
     reason = market_reject_reason(v)
     ok = reason.isNull()
@@ -201,7 +201,8 @@ def normalize_markets(df: DataFrame) -> DataFrame:
 
 def reject_reasons(tickers: DataFrame) -> DataFrame:
     """First failing check of every landed ticker response, NULL when good."""
-    v = F.try_parse_json("body")
+    tickers = with_parsed_json(tickers, "body", "_rv")
+    v = F.col("_rv")
     title = title_text(v)
     url = F.concat(F.lit(TICKER_URL), F.coalesce(_get(v, "$.id", "string"), F.lit("")))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_status"))
@@ -210,7 +211,7 @@ def reject_reasons(tickers: DataFrame) -> DataFrame:
               .otherwise(F.coalesce(ticker_reject_reason(v),
                                     F.when(F.length(title) > TITLE_LIMIT, F.lit("title_too_long")),
                                     F.when(F.length(url) > URL_LIMIT, F.lit("url_too_long")))))
-    return tickers.withColumn("reason", reason)
+    return tickers.withColumn("reason", reason).drop("_rv")
 
 
 def snapshot_key(provider: str, coin_id: Column, fetched_at: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.jsontext import array_item_texts, array_items, is_object
+from tributary.functions.jsontext import array_item_texts, array_items, is_object, with_parsed_json
 
 TICKER_PROVIDER = "coinpaprika"
 MARKET_PROVIDER = "coingecko"
@@ -69,7 +69,7 @@ def valid_tickers(tickers: DataFrame) -> DataFrame:
     A re-delivery repeats (poll_id, coin_id, fetched_at, body); the earliest
     landed copy (smallest response_id among equal landings) is kept.
     """
-    ok = tickers.where(F.col("http_status") == 200).withColumn("_v", F.try_parse_json("body"))
+    ok = with_parsed_json(tickers.where(F.col("http_status") == 200), "body")
     ok = ok.where(F.col("_v").isNotNull() & is_object(F.col("_v")))
     return dedupe_deliveries(ok, ["poll_id", "coin_id", "fetched_at", "body"], "response_id")
 

@@ -51,14 +51,13 @@ def cell_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_format_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir)
-    return typed.select("file_id", "row_number", cl.record_date(F.col("typed")).alias("published_at"))
+    typed = cl.with_cell_lookups(_typed(spark, tables_dir), "typed")
+    return typed.select("file_id", "row_number", cl.record_date().alias("published_at"))
 
 
 def alias_coalesce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    typed = _typed(spark, tables_dir)
-    return typed.select("file_id", "row_number",
-                        *[cl.alias_value(F.col("typed"), f).alias(f) for f in cl.ALIASES])
+    typed = cl.with_cell_lookups(_typed(spark, tables_dir), "typed")
+    return typed.select("file_id", "row_number", *[cl.alias_value(f).alias(f) for f in cl.ALIASES])
 
 
 def extra_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,15 +71,16 @@ def normalized_records(typed: DataFrame) -> DataFrame:
     Columns starting with '_' are dropped first; no field is required.
     """
     visible = F.filter(F.col("typed"), lambda c: ~c["column"].startswith("_"))
-    t = typed.withColumn("_vis", visible)
-    return t.select(
+    t = cl.with_cell_lookups(typed.withColumn("_vis", visible), "_vis")
+    out = t.select(
         "*",
-        *[cl.alias_value(F.col("_vis"), f).alias(f) for f in ("title", "description", "content", "author", "category")],
-        split_tag_text(cl.tags_text(F.col("_vis"))).alias("tags"),
-        cl.alias_value(F.col("_vis"), "url").alias("url"),
-        cl.record_date(F.col("_vis")).alias("published_at"),
+        *[cl.alias_value(f).alias(f) for f in ("title", "description", "content", "author", "category")],
+        split_tag_text(cl.tags_text()).alias("tags"),
+        cl.alias_value("url").alias("url"),
+        cl.record_date().alias("published_at"),
         cl.extra_json(F.col("_vis")).alias("extra_data"),
     ).drop("_vis")
+    return cl.drop_cell_lookups(out)
 
 
 CONTENT = ["title", "description", "content", "author", "category", "tags", "url", "published_at", "extra_data"]
@@ -94,11 +94,10 @@ def csv_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tags_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     unified = tags_from_records(spark, tables_dir)
-    typed = _typed(spark, tables_dir, latest=True)
-    has_tags = F.exists(F.col("typed"), lambda c: F.lower(c["column"]) == cl.TAGS_FIELD)
-    csv_tags = typed.where(has_tags).select(
+    typed = cl.with_cell_lookups(_typed(spark, tables_dir, latest=True), "typed")
+    csv_tags = typed.where(cl.cell(cl.TAGS_FIELD).isNotNull()).select(
         F.lit("csv").alias("origin"), source_key(F.col("file_name"), F.col("row_number")).alias("ref"),
-        split_tag_text(cl.tags_text(F.col("typed"))).alias("tags"))
+        split_tag_text(cl.tags_text()).alias("tags"))
     return unified.unionByName(csv_tags)
 
 

@@ -15,15 +15,20 @@ from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class Store:
-    """A folder of versioned tables, seeded from existing tables."""
+    """A folder of versioned tables, seeded from existing tables.
+
+    The commit log of each table (one small row per committed version) is
+    read once per Store and kept in memory; this Store's own commits
+    update that copy.  The data itself never passes through the driver.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._logs: dict[str, list[tuple[str, int]]] = {}
 
     def _log(self, table: str) -> str:
         return f"{self.root}/{table}/_log"
@@ -31,23 +36,25 @@ class Store:
     def path(self, table: str, run_id: str) -> str:
         return f"{self.root}/{table}/run={run_id}"
 
-    def _log_rows(self, table: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._log(table))
-        except AnalysisException:
-            return None
+    def _entries(self, table: str) -> list[tuple[str, int]]:
+        """(run_id, seq) of every committed version of ``table``."""
+        if table not in self._logs:
+            try:
+                rows = self.spark.read.parquet(self._log(table)).select("run_id", "seq").collect()
+            except AnalysisException:
+                rows = []
+            self._logs[table] = [(r["run_id"], r["seq"]) for r in rows]
+        return self._logs[table]
 
     def latest_run(self, table: str) -> str | None:
         """run_id of the newest committed version, or None."""
-        log = self._log_rows(table)
-        if log is None:
+        entries = self._entries(table)
+        if not entries:
             return None
-        row = log.agg(F.max_by("run_id", F.struct("seq", "run_id")).alias("r")).first()
-        return row["r"] if row else None
+        return max(entries, key=lambda e: (e[1], e[0]))[0]
 
     def committed(self, table: str, run_id: str) -> bool:
-        log = self._log_rows(table)
-        return log is not None and log.where(F.col("run_id") == run_id).limit(1).count() > 0
+        return any(r == run_id for r, _ in self._entries(table))
 
     def current(self, table: str, seed: DataFrame | None = None) -> DataFrame | None:
         """The newest committed version, else ``seed``."""
@@ -63,9 +70,10 @@ class Store:
         """Write ``df`` as the version of ``run_id`` and make it current."""
         target = self.path(table, run_id)
         df.write.mode("overwrite").parquet(target)
-        log = self._log_rows(table)
-        seq = 0 if log is None else (log.agg(F.max("seq")).first()[0] or 0) + 1
+        entries = self._entries(table)
+        seq = max((e[1] for e in entries), default=-1) + 1
         entry = self.spark.createDataFrame(
             [(run_id, seq, datetime.now(timezone.utc))], "run_id string, seq long, committed_at timestamp")
         entry.coalesce(1).write.mode("append").parquet(self._log(table))
+        entries.append((run_id, seq))
         return self.spark.read.parquet(target)

@@ -2,6 +2,7 @@
 plain-Python statement of the rules, over every landed ticker response."""
 
 import json
+import re
 import os
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -132,3 +133,60 @@ def test_quote_flatten(spark, tables):
         want[rid] = out
     got = {r.response_id: as_written(r.extra_data) for r in market.quote_flatten(spark, path).collect()}
     assert got == want
+
+
+# Market extra_data: (output key, input key, 0 when absent).
+MARKET_FIELDS = [("coin_id", "id", False), ("symbol", "symbol", False), ("current_price", "current_price", True),
+                 ("market_cap", "market_cap", True), ("market_cap_rank", "market_cap_rank", False),
+                 ("total_volume", "total_volume", True), ("high_24h", "high_24h", False),
+                 ("low_24h", "low_24h", False), ("price_change_24h", "price_change_24h", False),
+                 ("price_change_percentage_24h", "price_change_percentage_24h", True),
+                 ("price_change_percentage_7d", "price_change_percentage_7d_in_currency", False),
+                 ("price_change_percentage_30d", "price_change_percentage_30d_in_currency", False),
+                 ("circulating_supply", "circulating_supply", False), ("total_supply", "total_supply", False),
+                 ("ath", "ath", False), ("ath_change_percentage", "ath_change_percentage", False),
+                 ("atl", "atl", False), ("image", "image", False)]
+STARRED = ("current_price", "market_cap", "total_volume", "price_change_percentage_24h")
+
+
+def iso_time(text):
+    from datetime import datetime, timezone
+    if not isinstance(text, str) or not re.fullmatch(
+            r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)", text):
+        return None
+    try:
+        return datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+def test_market_normalize(spark, tables):
+    from tests.test_payload_bruteforce import pages_taken
+    path, _ = tables
+    pages = pq.read_table(os.path.join(path, "market_pages.parquet")).to_pylist()
+    want = {}
+    for key, (_, fetched, record) in pages_taken(pages).items():
+        v = json.loads(record, parse_float=Decimal)
+        if ("symbol" in v and v["symbol"] is None) or any(k in v and v[k] is None for k in STARRED):
+            want[key] = (True,) + (None,) * 8
+            continue
+        p, c, m, vol = [v.get(k, 0) for k in ("current_price", "price_change_percentage_24h", "market_cap",
+                                              "total_volume")]
+        tags = [f"rank-{v['market_cap_rank']}"] if v.get("market_cap_rank") else []
+        if c:
+            tags.append("bullish" if c > 0 else "bearish")
+        raw = as_written(record)
+        extra = {out: raw[src] if src in raw else (("num", "0") if zero else None) for out, src, zero in MARKET_FIELDS}
+        last = v.get("last_updated")
+        published = None if "last_updated" not in v or last is None else (iso_time(last) or fetched)
+        want[key] = (False, f"{v.get('name') or 'Unknown'} ({(v.get('symbol') or '').upper()})",
+                     f"Current Price: ${money(p, 2)} | 24h Change: {float(c):+.2f}% | "
+                     f"Market Cap: ${money(m, 0)} | 24h Volume: ${money(vol, 0)}",
+                     "CoinGecko", "cryptocurrency", tags or None,
+                     "https://www.coingecko.com/en/coins/" + (v.get("id") or ""), published, extra)
+    got = {}
+    for r in market.market_normalize(spark, path).collect():
+        got[(r.poll_id, r.page, r.position)] = (
+            r.rejected, r.title, r.description, r.author, r.category, list(r.tags) if r.tags is not None else None,
+            r.url, r.published_at, as_written(r.extra_data) if r.extra_data is not None else None)
+    assert got == want

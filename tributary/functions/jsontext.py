@@ -125,6 +125,16 @@ def _neg_zero_literal(text: Column, path: str) -> Column:
         text, '"' + re.escape(key) + r'"\s*:\s*(-0(?:\.0*)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1)
 
 
+def _number_literal(text: Column, path: str) -> Column:
+    """The number literal written for the last key of ``path`` in ``text``,
+    else ''.  Used for numbers VARIANT holds as doubles (exponent forms
+    such as 3.6e-05), whose JSON text would otherwise be re-printed in
+    Java notation (3.6E-5)."""
+    key = path.rsplit(".", 1)[-1]
+    return F.regexp_extract(
+        text, '"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1)
+
+
 def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
                      paths: list[tuple[str, str]]) -> DataFrame:
     """Add, for each (column name, JSON path), the JSON text of the value
@@ -132,8 +142,9 @@ def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
 
     NULL when the key is absent, 'null' for an explicit null, strings
     quoted and escaped.  Decimal numbers keep their digits (VARIANT stores
-    them as decimals), a float written with a zero fraction keeps its '.0',
-    and a negative zero keeps its sign.
+    them as decimals), numbers held as doubles keep their written literal,
+    a float written with a zero fraction keeps its '.0', and a negative
+    zero keeps its sign.
 
     Each path is read once, its type once, and its text once: the work is
     staged over three projections because sub-expressions inside CASE
@@ -152,9 +163,11 @@ def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
         number = head.isin(*_NUMBER_HEADS)
         zero = F.try_variant_get(sub, "$", "double") == F.lit(0.0)
         neg = _neg_zero_literal(F.col(text_col), path)
+        written = _number_literal(F.col(text_col), path)
         outs.append(F.when(sub.isNull(), F.lit(None).cast("string"))
                     .when(F.is_variant_null(sub), F.lit("null"))
                     .when(number & zero & (neg != ""), neg)
+                    .when((head == "DOUBLE") & (written != ""), written)
                     .when(number & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
                     .otherwise(raw).alias(name))
     temps = [f"_vt_{k}{i}" for i in range(n) for k in "shj"]

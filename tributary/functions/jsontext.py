@@ -49,14 +49,31 @@ def variant_kind(value: Column) -> Column:
             .otherwise(F.lower(head)))
 
 
+def _python_json_text(text: str | None) -> str | None:
+    if text is None:
+        return None
+    return json.dumps(json.loads(text), ensure_ascii=False)
+
+
+@pandas_udf(StringType())
+def _python_json_text_udf(s: pd.Series) -> pd.Series:
+    return s.map(_python_json_text)
+
+
 def variant_text(value: Column, kind: Column) -> Column:
-    """JSON text of a value, strings unquoted.
+    """JSON text of a value as a JSON writer holding it as a float, list or
+    object prints it, strings unquoted.
 
-    A decimal written with a zero fraction (``4.0``) keeps its ``.0``, as
-    JSON writers that hold it as a float do.
+    A decimal written with a zero fraction (``4.0``) keeps its ``.0``.
+    Lists, objects and exponent numbers are re-printed with ', ' and ': '
+    separators and shortest float digits (``["x", "y"]``, ``1e-05``) by an
+    Arrow-batched helper that only sees those values.
     """
     raw = F.to_json(value)
+    nested = kind.isin("list", "dict") | ((kind == "float") & raw.rlike("[eE]"))
+    reprinted = _python_json_text_udf(F.when(nested, raw))
     return (F.when(kind == "str", F.try_variant_get(value, "$", "string"))
+            .when(nested, reprinted)
             .when((kind == "float") & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
             .otherwise(raw))
 

@@ -37,7 +37,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     unique, so no partition is skewed; the explicit partition count keeps
     adaptive execution from coalescing the spread away.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)

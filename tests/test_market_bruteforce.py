@@ -46,7 +46,7 @@ def usd_of(v):
 def tables(request, data_root):
     path = os.path.join(data_root, request.param)
     rows = pq.read_table(os.path.join(path, "ticker_responses.parquet"),
-                         columns=["response_id", "http_status", "body"]).to_pylist()
+                         columns=["response_id", "http_status", "body", "fetched_at"]).to_pylist()
     return path, rows
 
 
@@ -190,3 +190,23 @@ def test_market_normalize(spark, tables):
             r.rejected, r.title, r.description, r.author, r.category, list(r.tags) if r.tags is not None else None,
             r.url, r.published_at, as_written(r.extra_data) if r.extra_data is not None else None)
     assert got == want
+
+
+def test_ticker_normalize(spark, tables):
+    path, rows = tables
+    want = {}
+    for r in rows:
+        if r["http_status"] != 200:
+            continue
+        v = parse(r["body"])
+        if not isinstance(v, dict):
+            continue
+        rejected = reason(r) not in (None, "title_too_long", "url_too_long")
+        if rejected:
+            want[r["response_id"]] = (True, None, None, None, None)
+            continue
+        published = iso_time(v.get("last_updated")) or r["fetched_at"].replace(tzinfo=None)
+        want[r["response_id"]] = (False, r["body"], "CoinPaprika", "cryptocurrency", published)
+    got = {x.response_id: (x.rejected, x.content, x.author, x.category, x.published_at)
+           for x in market.ticker_normalize(spark, path).collect()}
+    assert got == want

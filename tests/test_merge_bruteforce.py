@@ -4,6 +4,8 @@ over the whole test tables."""
 import hashlib
 import json
 import os
+import re
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -110,3 +112,53 @@ def test_incremental_gate(spark, tables):
         want[("mark", key)] = mark is None or key > mark
     got = {(r.mode, r.source_id): r.passed for r in market.incremental_gate(spark, path).collect()}
     assert got == want
+
+
+ARTICLE_KEYS = ("title", "description", "content", "author", "category", "tags", "url", "created_at")
+AS_OF = datetime(2024, 4, 1)
+
+
+def iso(text):
+    if not isinstance(text, str) or not re.fullmatch(
+            r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)", text):
+        return None
+    return datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def test_unified_upsert(spark, tables):
+    path, read = tables
+    current, _ = current_and_batch(read)
+    batch = {}
+    for (table, _), r in current.items():
+        if table != "api":
+            continue
+        try:
+            v = json.loads(r["raw_payload"])
+        except ValueError:
+            continue
+        if not isinstance(v, dict) or not any(k in v for k in ARTICLE_KEYS):
+            continue
+        text = {k: v.get(k) if isinstance(v.get(k), str) else None
+                for k in ("title", "description", "content", "author", "category", "url")}
+        tags = v.get("tags") if isinstance(v.get("tags"), list) else None
+        batch[("api", str(r["raw_id"]))] = (r["raw_id"], text, tags, iso(v.get("created_at")))
+    want = {}
+    for r in read("unified_records"):
+        key = (r["source_type"], r["source_id"])
+        want[key] = (r["id"], r["title"], r["author"], r["raw_id"], r["created_at"].replace(tzinfo=None),
+                     r["updated_at"].replace(tzinfo=None) if r["updated_at"] else None, r["published_at"])
+    for key, (raw_id, text, tags, published) in batch.items():
+        old = want.get(key)
+        want[key] = (old[0] if old else None, text["title"], text["author"], raw_id,
+                     old[4] if old else AS_OF, AS_OF if old else None,
+                     published.replace(tzinfo=timezone.utc) if published else None)
+    rows = market.unified_upsert(spark, path).collect()
+    stored = {(r["source_type"], r["source_id"]) for r in read("unified_records")}
+    got = {(r.source_type, r.source_id): (r.id if (r.source_type, r.source_id) in stored else None, r.title,
+                                          r.author, r.raw_id, r.created_at, r.updated_at,
+                                          r.published_at.replace(tzinfo=timezone.utc) if r.published_at else None)
+           for r in rows}
+    norm = {k: v[:6] + ((v[6].replace(tzinfo=None) if v[6] else None),) for k, v in want.items()}
+    assert {k: v[:6] + ((v[6].replace(tzinfo=None) if v[6] else None),) for k, v in got.items()} == norm
+    ids = [r.id for r in rows]
+    assert len(ids) == len(set(ids))

@@ -1,5 +1,5 @@
-"""Coin/ticker join, raw upsert and incremental gate against plain Python
-over the whole test tables."""
+"""Coin/ticker join, raw and unified upserts and the incremental gate
+against plain Python over the whole test tables."""
 
 import hashlib
 import json

@@ -1,5 +1,5 @@
-"""Coin/ticker join, raw and unified upserts and the incremental gate
-against plain Python over the whole test tables."""
+"""Coin/ticker join, raw and unified upserts, the incremental gate and run
+counters against plain Python over the whole test tables."""
 
 import hashlib
 import json
@@ -162,3 +162,49 @@ def test_unified_upsert(spark, tables):
     assert {k: v[:6] + ((v[6].replace(tzinfo=None) if v[6] else None),) for k, v in got.items()} == norm
     ids = [r.id for r in rows]
     assert len(ids) == len(set(ids))
+
+
+def test_run_counters(spark, tables):
+    from tests.test_market_bruteforce import reason
+    path, read = tables
+    coins = {}
+    for lst in read("coin_lists"):
+        if lst["poll_kind"] != "full" or lst["http_status"] != 200:
+            continue
+        try:
+            items = json.loads(lst["body"])
+        except ValueError:
+            continue
+        if isinstance(items, list):
+            active = [e for e in items if isinstance(e, dict) and e.get("is_active") is True][:100]
+            coins.update({(lst["poll_id"], e["id"]): e for e in active if e.get("id")})
+    kept = {}
+    for r in read("ticker_responses"):
+        body = object_body(r)
+        if body is None or (r["poll_id"], r["coin_id"]) not in coins:
+            continue
+        copy = (r["poll_id"], r["coin_id"], r["fetched_at"], r["body"])
+        if copy not in kept or (r["landed_at"], r["response_id"]) < (kept[copy]["landed_at"],
+                                                                     kept[copy]["response_id"]):
+            kept[copy] = r
+    by_key = {}
+    for r in kept.values():
+        merged = {k: v for k, v in {**coins[(r["poll_id"], r["coin_id"])], **json.loads(r["body"])}.items()
+                  if not k.startswith("_")}
+        key = (r["coin_id"], r["fetched_at"].date())
+        by_key.setdefault(key, []).append((r["fetched_at"], r["response_id"], r, merged))
+    counts = {}
+    for records in by_key.values():
+        previous = None
+        for _, _, r, merged in sorted(records, key=lambda x: (x[0], x[1])):
+            c = counts.setdefault(r["poll_id"], [0, 0, 0])
+            if previous is not None and merged == previous:
+                c[1] += 1
+            else:
+                c[0] += 1
+                c[2] += reason(r) not in (None, "title_too_long", "url_too_long")
+            previous = merged
+    want = {poll: (e, e - f, e - f, s, f, "success" if f == 0 else "partial") for poll, (e, s, f) in counts.items()}
+    got = {r.poll_id: (r.records_extracted, r.records_transformed, r.records_loaded, r.records_skipped,
+                       r.records_failed, r.status) for r in market.run_counters(spark, path).collect()}
+    assert got == want

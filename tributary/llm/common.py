@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.session import shared_dir
 
@@ -41,3 +42,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether ``doc_id`` falls into the fold of a split that never trains; a null id does not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, allowed: Column) -> DataFrame:
+    """``text`` and ``y`` (0 or 1) of at most ``per_class`` labelled documents of each class.
+
+    Ids are drawn by hash, so a rerun draws the same.  A document with both
+    labels counts as 1.  The ids are few and broadcast; texts do not move.
+    """
+    known = (labels.where(allowed & F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.max(label).alias("y")))
+    drawn = [known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
+    return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+            .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").select("text", "y"))

@@ -20,9 +20,11 @@ from tributary.llm.common import held_out, labelled_sample, prepare, table
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
 DIMENSIONS = 8
-PER_CLASS = 2_000
-EPOCHS = 30
+PER_CLASS = 4_000
+STEPS = 1_000
 BATCH = 64
+# Embeddings shrink by so much at each step; those that earn nothing vanish.
+SHRINK = 0.004
 FOLDS, HELD_OUT = 5, 0
 # A long text is read in pieces of so many characters; their sums add up.
 PIECE = 1 << 20
@@ -82,8 +84,8 @@ def _bags(sample: DataFrame) -> list[tuple[int, np.ndarray, np.ndarray]]:
     return sorted(bags, key=lambda bag: (bag[0], bag[1].tobytes(), bag[2].tobytes()))
 
 
-def train(bags: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = EPOCHS, seed: int = 7) -> ToxicityModel:
-    """Fit embeddings and softmax together by Adam on balanced batches.
+def train(bags: list[tuple[int, np.ndarray, np.ndarray]], steps: int = STEPS, seed: int = 7) -> ToxicityModel:
+    """Fit embeddings and softmax together by Adam on balanced batches, with a group lasso on embeddings.
 
     Without examples of both labels the score is the smoothed share of label 1.
     """
@@ -95,26 +97,25 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]], epochs: int = EPOCHS,
     scale = 100.0
     parts = [random.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32),
              random.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
-    means, squares, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
-    for _ in range(epochs):
-        orders = [random.permutation(max(map(len, classes))) % len(c) for c in classes]
-        for start in range(0, len(orders[0]), BATCH // 2):
-            batch = [classes[y][i] for y in (0, 1) for i in orders[y][start:start + BATCH // 2]]
-            x = np.zeros((len(batch), BUCKETS), np.float32)
-            for row, (_, at, share) in zip(x, batch):
-                row[at] = share * scale
-            embedded, softmax, bias = parts
-            hidden = x @ embedded
-            logits = hidden @ softmax + bias
-            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-            error = odds / odds.sum(axis=1, keepdims=True)
-            error[np.arange(len(batch)), [b[0] for b in batch]] -= 1
-            error /= len(batch)
-            step += 1
-            for i, slope in enumerate((x.T @ (error @ softmax.T), hidden.T @ error, error.sum(axis=0))):
-                means[i] += 0.1 * (slope - means[i])
-                squares[i] += 0.01 * (slope * slope - squares[i])
-                parts[i] -= 0.01 * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-8)
+    means, squares = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
+    for step in range(1, steps + 1):
+        batch = [c[i] for c in classes for i in random.integers(0, len(c), BATCH // 2)]
+        x = np.zeros((len(batch), BUCKETS), np.float32)
+        for row, (_, at, share) in zip(x, batch):
+            row[at] = share * scale
+        embedded, softmax, bias = parts
+        hidden = x @ embedded
+        logits = hidden @ softmax + bias
+        error = np.exp(logits - logits.max(axis=1, keepdims=True))
+        error /= error.sum(axis=1, keepdims=True)
+        error[np.arange(len(batch)), [b[0] for b in batch]] -= 1
+        error /= len(batch)
+        for i, slope in enumerate((x.T @ (error @ softmax.T), hidden.T @ error, error.sum(axis=0))):
+            means[i] += 0.1 * (slope - means[i])
+            squares[i] += 0.01 * (slope * slope - squares[i])
+            parts[i] -= 0.01 * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-8)
+        sizes = np.linalg.norm(parts[0], axis=1, keepdims=True)
+        parts[0] *= np.maximum(0, 1 - SHRINK / np.maximum(sizes, SHRINK))
     embedded, softmax, bias = parts
     return ToxicityModel((embedded @ (softmax[:, 1] - softmax[:, 0]) * scale).astype(np.float32), float(bias[1] - bias[0]))
 

@@ -19,12 +19,13 @@ from tributary.llm.common import held_out, labelled_sample, prepare, table
 
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
-DIMENSIONS = 8
+DIMENSIONS = 4
 PER_CLASS = 4_000
-STEPS = 1_000
+STEPS = 300
+RATE = 0.03
 BATCH = 64
 # Embeddings shrink by so much at each step; those that earn nothing vanish.
-SHRINK = 0.004
+SHRINK = 0.05
 FOLDS, HELD_OUT = 5, 0
 # A long text is read in pieces of so many characters; their sums add up.
 PIECE = 1 << 20
@@ -113,8 +114,8 @@ def train(bags: list[tuple[int, np.ndarray, np.ndarray]], steps: int = STEPS, se
         for i, slope in enumerate((x.T @ (error @ softmax.T), hidden.T @ error, error.sum(axis=0))):
             means[i] += 0.1 * (slope - means[i])
             squares[i] += 0.01 * (slope * slope - squares[i])
-            parts[i] -= 0.01 * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-8)
-        sizes = np.linalg.norm(parts[0], axis=1, keepdims=True)
+            parts[i] -= RATE * (means[i] / (1 - 0.9 ** step)) / (np.sqrt(squares[i] / (1 - 0.99 ** step)) + 1e-8)
+        sizes = np.sqrt(np.einsum("ij,ij->i", parts[0], parts[0]))[:, None]
         parts[0] *= np.maximum(0, 1 - SHRINK / np.maximum(sizes, SHRINK))
     embedded, softmax, bias = parts
     return ToxicityModel((embedded @ (softmax[:, 1] - softmax[:, 0]) * scale).astype(np.float32), float(bias[1] - bias[0]))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tributary.sources import csv as src
 
+csv.field_size_limit(10_000_000)
+
 # Made-up files: quoted delimiters and newlines, doubled quotes, short and
 # surplus rows, blank lines, CRLF, BOM, Latin-1, empty first field.
 FILES = [
@@ -16,6 +18,8 @@ FILES = [
     (3, "c.csv", "id\tname\n1\tcaf\xe9\n2\tna\xefve\n".encode("latin-1")),
     (4, "d.csv", b"id|v\n"),
     (5, "e.csv", b""),
+    (7, "g.csv", b'size,n\n5" pipe,3\nx,y\n6" rod,4\n"a"b,"open to the end\nof it'),
+    (8, "h.csv", b'k,v\n1,' + b"x" * 1_000_000 + b'\n2,"' + b'y""z,' * 200_000 + b'"\n'),
     (6, "f.csv", 'k,v\n1,5 "inch" screen\n2,"quoted"\n'.encode()),
 ]
 
@@ -51,7 +55,7 @@ def check(spark, df):
 def test_scan_matches_python_csv(spark):
     df = spark.createDataFrame(FILES, "file_id long, file_name string, content binary")
     delims = check(spark, df)
-    assert delims == {1: ",", 2: ";", 3: "\t", 4: "|", 5: ",", 6: ","}
+    assert delims == {1: ",", 2: ";", 3: "\t", 4: "|", 7: ",", 8: ",", 5: ",", 6: ","}
 
 
 def test_encodings(spark):

@@ -103,7 +103,7 @@ def tags_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_mixed_dialects(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = src.decoded_files(_files(spark, tables_dir))
-    return files.select("file_id", "delimiter", src.detect_quoted(F.col("text")).alias("quoted"),
+    return files.select("file_id", "delimiter", src.detect_quoted(F.col("text"), F.col("delimiter")).alias("quoted"),
                         F.lit(True).alias("has_header"))
 
 
@@ -122,7 +122,7 @@ def csv_row_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_summaries(csv_files: DataFrame) -> DataFrame:
     """Per landing: header and record count, without exploding records."""
-    files = src.decoded_files(csv_files).withColumn("_recs", src.split_records(F.col("text")))
+    files = src.decoded_files(csv_files).withColumn("_recs", src.split_records(F.col("text"), F.col("delimiter")))
     header = src.split_fields(F.try_element_at(F.col("_recs"), F.lit(1)), F.col("delimiter"))
     return files.select("file_id", "file_name", "source_name", header.alias("columns"),
                         F.greatest(F.size("_recs") - 1, F.lit(0)).cast("long").alias("records"))

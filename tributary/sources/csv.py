@@ -10,25 +10,37 @@ All of it runs on the JVM with built-in functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Candidate delimiters, in tie-break order.
 DELIMITERS = [",", ";", "\t", "|"]
 HEAD_CHARS = 4096
-# A record: quoted segments (which may hold newlines) or any other character
-# except a quote or line break.  Blank lines produce no match.
-RECORD_RE = r'(?:"[^"]*"|[^"\r\n])+'
+# A quoted field: only a quote at the start of a field opens one.  It runs to
+# its closing quote, doubled quotes aside, or to the end of the file.  All
+# repetitions are possessive, so a long field needs no deep recursion.
+QUOTED_RE = r'"(?:[^"]++|"")*+(?:"|\z)'
 BOM = "\ufeff"
 
 
+def _class(delims: str) -> str:
+    return delims.replace("\t", "\\t")
+
+
+def record_re(delims: str) -> str:
+    """A record whose fields end at any of ``delims``.  Blank lines produce no match."""
+    d = _class(delims)
+    field = rf"(?:{QUOTED_RE})?+[^{d}\r\n]*+"
+    return rf"(?=[^\r\n]){field}(?:[{d}]{field})*+"
+
+
 def _field_re(delim: str) -> str:
-    d = "\\t" if delim == "\t" else "\\" + delim if delim in "|" else delim
-    # A field: quoted segments or characters other than the delimiter and
-    # quote (a lone quote with no partner is literal).  Every field is
-    # matched together with the delimiter before it; callers prefix the
-    # record with one delimiter, so no match is ever empty.
-    return f'{d}((?:"[^"]*"|[^{d}"]|"(?=[^"]*$))*)'
+    # Every field is matched together with the delimiter before it; callers
+    # prefix the record with one delimiter, so no match is ever empty.
+    d = _class(delim)
+    return rf"[{d}]((?:{QUOTED_RE})?+[^{d}]*+)"
 
 
 def decode(content: Column) -> Column:
@@ -43,7 +55,7 @@ def decode(content: Column) -> Column:
 
 
 def _count_outside_quotes(record: Column, delim: str) -> Column:
-    bare = F.regexp_replace(record, r'"[^"]*"', "")
+    bare = F.regexp_replace(record, rf"(^|[{_class(''.join(DELIMITERS))}]){QUOTED_RE}", "$1")
     return F.length(bare) - F.length(F.replace(bare, F.lit(delim), F.lit(""))) + 1
 
 
@@ -65,7 +77,7 @@ def detect_delimiter(text: Column) -> Column:
     of those, the one giving most fields wins (ties in candidate order);
     if none qualifies, ','.
     """
-    recs = F.regexp_extract_all(F.substring(text, 1, HEAD_CHARS + 1024), F.lit(RECORD_RE), 0)
+    recs = F.regexp_extract_all(F.substring(text, 1, HEAD_CHARS + 1024), F.lit(record_re("".join(DELIMITERS))), 0)
     lens = F.transform(recs, lambda r: F.length(r) + 1)
     # Keep the header and the records whose cumulative length stays in the head.
     head = F.filter(recs, lambda r, i: (i == 0) | (
@@ -77,25 +89,28 @@ def detect_delimiter(text: Column) -> Column:
     return F.coalesce(best["d"], F.lit(","))
 
 
-def detect_quoted(text: Column) -> Column:
+def detect_quoted(text: Column, delim: Column) -> Column:
     """True if any field in the head starts with a double quote."""
     head = F.substring(text, 1, HEAD_CHARS)
-    return head.rlike(r'(^|[,;\t|\r\n])"')
+    return _by_delimiter(delim, lambda d: head.rlike(rf'(^|[{_class(d)}\r\n])"'))
+
+
+def _by_delimiter(delim: Column, column: Callable[[str], Column]) -> Column:
+    return F.coalesce(*(F.when(delim == d, column(d)) for d in DELIMITERS))
 
 
-def split_records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(RECORD_RE), 0)
+def split_records(text: Column, delim: Column) -> Column:
+    return _by_delimiter(delim, lambda d: F.regexp_extract_all(text, F.lit(record_re(d)), 0))
 
 
 def split_fields(record: Column, delim: Column) -> Column:
     """Fields of one record for the file's delimiter, unquoted
-    (a quoted field loses its quotes and "" becomes ")."""
-    parts = F.coalesce(*[F.when(delim == d, F.regexp_extract_all(F.concat(F.lit(d), record),
-                                                                 F.lit(_field_re(d)), 1))
-                         for d in DELIMITERS])
-    return F.transform(parts, lambda f: F.when(
-        f.rlike(r'(?s)^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')))
-        .otherwise(f))
+    (a quoted field loses its quotes and "" becomes "; what follows the
+    closing quote is kept as it is)."""
+    parts = _by_delimiter(delim, lambda d: F.regexp_extract_all(F.concat(F.lit(d), record), F.lit(_field_re(d)), 1))
+    inner = r'(?s)^"((?:[^"]++|"")*+)(?:"(.*))?$'
+    return F.transform(parts, lambda f: F.when(f.startswith('"'), F.concat(
+        F.replace(F.regexp_extract(f, inner, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, inner, 2))).otherwise(f))
 
 
 def decoded_files(csv_files: DataFrame) -> DataFrame:
@@ -110,7 +125,7 @@ def file_records(csv_files: DataFrame) -> DataFrame:
     (1-based, blank lines excluded) and cells (array of struct(column,
     value) in header order: missing trailing cells NULL, surplus dropped)."""
     files = decoded_files(csv_files)
-    recs = files.withColumn("_recs", split_records(F.col("text")))
+    recs = files.withColumn("_recs", split_records(F.col("text"), F.col("delimiter")))
     recs = recs.withColumn("header", split_fields(F.try_element_at(F.col("_recs"), F.lit(1)), F.col("delimiter")))
     keep = [c for c in csv_files.columns if c != "content"] + ["encoding", "delimiter", "header"]
     rows = recs.select(*keep, F.posexplode(F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(1))))

@@ -7,12 +7,13 @@ partition, and shifted by the row counts of earlier partitions.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.session import partitions
+from tributary.session import partitions, shared_dir
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
@@ -20,14 +21,19 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Add the 1-based position of every row under ``order``.
 
     ``order`` must be a total order (end it with a unique column) so the
-    numbering is deterministic.  The sort is a range shuffle; the offsets
-    table has one row per partition and is broadcast.
+    numbering is deterministic.  The sorted rows are written to the shared
+    folder once: a range shuffle that ran again for the counts could draw
+    other bounds and repeat positions.  The offsets table has one row per
+    partition and is broadcast.
     """
     n = num_partitions or partitions(df.sparkSession)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos_part", F.spark_partition_id())
               .withColumn("_pos_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    path = f"{shared_dir(df.sparkSession)}/tributary_positions/{uuid.uuid4().hex}"
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_pos_part").agg(F.count(F.lit(1)).alias("_pos_n"))
     offsets = counts.select(
         "_pos_part",
@@ -39,6 +45,12 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             .drop("_pos_part", "_pos_local", "_pos_offset"))
 
 
+def with_new_ids(rows: DataFrame, current: DataFrame, id_col: str) -> DataFrame:
+    """Give ``rows`` distinct ids above all of ``current``, in no order and without a shuffle."""
+    last = current.agg(F.max(id_col)).first()[0] or 0
+    return rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(last + 1))
+
+
 def pair_with_next(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_col: str,
                    bucket_seconds: int = 3600, suffix: str = "_next") -> DataFrame:
     """Attach to each row the next row of its group by (time, tie).

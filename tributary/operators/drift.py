@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.jsontext import parse_object_map, variant_kind, variant_text, variant_truthy
-from tributary.functions.ordering import with_position
+from tributary.functions.ordering import with_new_ids, with_position
 from tributary.functions.similarity import name_similarity
 
 THRESHOLD = 0.8
@@ -172,26 +172,15 @@ REPORT_COLUMNS = ("raw_id", "field_name", "drift_type", "expected_type", "actual
 
 
 # -------------------------------------------------------------- drift log
-def new_log_rows(report: DataFrame, raw: DataFrame, first_id: DataFrame) -> DataFrame:
-    """Drift-log rows for a report: one unresolved row per finding.
-
-    ``first_id`` is a one-row frame with column ``base`` (the largest id in
-    use); new ids follow it in (raw_id, field_name, drift_type) order.
-    """
+def new_log_rows(report: DataFrame, raw: DataFrame, log: DataFrame) -> DataFrame:
+    """Drift-log rows for a report: one unresolved row per finding, with ids not used in ``log``."""
     stamped = report.join(raw.select("raw_id", F.col("ingested_at").alias("detected_at")), "raw_id")
-    numbered = with_position(stamped, [F.col("raw_id"), F.col("field_name"), F.col("drift_type")], "_n")
-    with_base = numbered.withColumn("_one", F.lit(1)).join(
-        F.broadcast(first_id.withColumn("_one", F.lit(1))), "_one")
-    return with_base.select(
-        (F.col("base") + F.col("_n")).alias("id"), "raw_id", "source_type", "detected_at", "field_name",
+    return with_new_ids(stamped, log, "id").select(
+        "id", "raw_id", "source_type", "detected_at", "field_name",
         "expected_type", "actual_type", "drift_type", "confidence_score", "sample_value",
         F.lit(False).alias("resolved"), F.lit(None).cast("timestamp").alias("resolved_at"))
 
 
-def max_id(df: DataFrame) -> DataFrame:
-    return df.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("base"))
-
-
 def resolve(drifts: DataFrame, ids: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """Mark ids resolved at ``as_of`` (again if already resolved).
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.session import prepare, shared_dir
 from tributary.store import Store
@@ -24,10 +24,34 @@ def store_for(spark: SparkSession, tables_dir: str, scope: str) -> Store:
     order they run in.
     """
     prepare(spark)
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return Store(spark, f"{shared_dir(spark)}/tributary_store/{key}/{scope}")
 
 
+# What tells one landing of a table from another.
+LANDING_COLUMNS = {
+    "csv_files": ("file_id", "landed_at"), "coin_lists": ("poll_id", "landed_at"),
+    "ticker_responses": ("response_id", "landed_at"), "market_pages": ("page_response_id", "landed_at"),
+    "feed_docs": ("fetch_id", "fetched_at"), "raw_payloads": ("raw_id", "ingested_at"),
+}
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A short digest of a set of rows, whatever their order."""
+    found = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha1(f"{found[0]}:{found[1]}".encode()).hexdigest()[:16]
+
+
+def run_name(spark: SparkSession, tables_dir: str, job: str, *tables: str) -> str:
+    """The run id of ``job`` over what has landed in ``tables``.
+
+    Unchanged input gives the same id, so a rerun replays the finished run;
+    once more rows have landed, the job runs anew.
+    """
+    return "-".join([job, *(fingerprint(spark.read.parquet(f"{tables_dir.rstrip('/')}/{t}.parquet")
+                                        .select(*LANDING_COLUMNS[t])) for t in tables)])
+
+
 def run_once(store: Store, table: str, run_id: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Commit ``compute()`` as ``table`` for ``run_id`` unless already committed.
 

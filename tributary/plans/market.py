@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.jsontext import merge_objects, payload_checksum, strip_meta_canonical, with_parsed_json
 from tributary.operators import market as mk
 from tributary.operators import merge as mg
-from tributary.plans.common import AS_OF, run_once, store_for
+from tributary.plans.common import AS_OF, run_name, run_once, store_for
 from tributary.session import prepare
 from tributary.sources import market as src
 from tributary.sources.tables import read_table
@@ -136,7 +136,7 @@ def reject_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reason per landed ticker response; rejects are written with their payload."""
     reasons = mk.reject_reasons(_read(spark, tables_dir, "ticker_responses"))
     store = store_for(spark, tables_dir, "reject_rows")
-    run_once(store, "ticker_rejects", "reject_rows",
+    run_once(store, "ticker_rejects", run_name(spark, tables_dir, "reject_rows", "ticker_responses"),
              lambda: reasons.where(F.col("reason").isNotNull()).select(
                  "response_id", "poll_id", "coin_id", "fetched_at", "http_status", "reason",
                  F.col("body").alias("payload")))
@@ -196,7 +196,7 @@ def raw_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the ticker batch into the raw store and return the merged store."""
     store = store_for(spark, tables_dir, "raw_upsert")
     raw = _read(spark, tables_dir, "raw_payloads")
-    return run_once(store, "raw_payloads", "raw_upsert",
+    return run_once(store, "raw_payloads", run_name(spark, tables_dir, "raw_upsert", "ticker_responses", "raw_payloads"),
                     lambda: mg.merge_raw(raw, ticker_batch(spark, tables_dir)))
 
 
@@ -231,7 +231,7 @@ def unified_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = store_for(spark, tables_dir, "unified_upsert")
     raw = _read(spark, tables_dir, "raw_payloads")
     unified = _read(spark, tables_dir, "unified_records")
-    return run_once(store, "unified_records", "unified_upsert",
+    return run_once(store, "unified_records", run_name(spark, tables_dir, "unified_upsert", "raw_payloads"),
                     lambda: mg.merge_unified(unified, article_batch(raw), AS_OF))
 
 

@@ -157,7 +157,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the secrets in every document."""
     base = ("assign", "access", "hex")
     found = find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
-    return found.select("doc_id", *counts,
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, base),
                         F.sha2(_listed(F.filter("secrets", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))

@@ -20,6 +20,7 @@ TEMPERATURE = 0.5
 STEPS = 100
 MOMENTUM = 0.8
 TOLERANCE = 1e-6
+STORED_STEPS = 5
 FEATURES = ("lang", "size", "layout", "wording")
 # More domains or profiles than this would not fit the driver or a broadcast.
 MAX_DOMAINS = 2_000
@@ -94,17 +95,20 @@ def fit_rates(profiles: DataFrame, targets: list[float], steps: int = STEPS) ->
         rate = F.greatest(state["ahead"] - _dot(F.col("posterior"), gap) / scale, F.lit(0.0))
         return F.struct(rate.alias("rate"), (rate + MOMENTUM * (rate - state["rate"])).alias("ahead"))
 
-    gaps, reached = [], whole
-    while True:
+    profiles = profiles.withColumn("state", F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead")))
+    state, gaps, reached, last = F.col("state"), [], whole, None
+    for done in range(1, steps + 1):
         gap = [a - b for a, b in zip(reached, targets)]
-        moved = max((abs(a - b) for a, b in zip(gap, gaps[-1])), default=0.0) if gaps else float("inf")
-        if len(gaps) == steps or moved <= TOLERANCE * max(sum(targets), 1.0):
+        if last and max(abs(a - b) for a, b in zip(gap, last)) <= TOLERANCE * max(sum(targets), 1.0):
             break
-        gaps.append(gap)
+        gaps, last = [*gaps, gap], gap
         passed = F.expr(f"array({','.join('array(' + ','.join(f'{g!r}D' for g in one) + ')' for one in gaps)})")
-        state = F.aggregate(passed, F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead")), step)
-        rate, reached = state["rate"], totals(state["ahead"])
-    return profiles.select("profile", rate.alias("rate"))
+        state = F.aggregate(passed, F.col("state"), step)
+        if done % STORED_STEPS == 0:  # else each step would repeat all before it
+            profiles = written(profiles.withColumn("state", state), "mixing-state")
+            state, gaps = F.col("state"), []
+        reached = totals(state["ahead"])
+    return profiles.select("profile", state["rate"].alias("rate"))
 
 
 def mix(docs: DataFrame, targets: dict[str, float] | None = None, trust: float = SOURCE_TRUST,

@@ -3,6 +3,9 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from tributary.functions.jsontext import variant_kind
 from tributary.functions.similarity import gestalt_ratio
 from tributary.operators import drift as dr
 
@@ -46,3 +49,10 @@ def test_field_types(spark):
                                 "raw_id long, raw_table string, raw_payload string")
     got = {r.field: r.type for r in dr.field_types(raw).collect()}
     assert got == {"a": "int", "b": "float", "c": "bool", "d": "null", "e": "str", "f": "list", "g": "dict", "h": "float"}
+
+
+def test_whole_numbers_beyond_64_bits_are_int(spark):
+    cases = {"99999999999999999999": "int", "100000000000000000000": "int", "-9223372036854775809": "int", "4.0": "float",
+             "4": "int", "1e20": "float", "99999999999999999999.5": "float"}
+    df = spark.createDataFrame([(c,) for c in cases], "v string").select("v", F.try_parse_json("v").alias("p"))
+    assert dict(df.select("v", variant_kind(F.col("p"))).collect()) == cases

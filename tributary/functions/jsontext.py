@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
-import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -36,12 +34,15 @@ def variant_kind(value: Column) -> Column:
     """Runtime type tag of a JSON value: null, bool, int, float, str, list, dict.
 
     A number without fraction or exponent is int; bool is never int.
+    Whole numbers beyond 64 bits, up to 38 digits, are held as decimals.
     """
     head = F.regexp_extract(F.schema_of_variant(value), r"^([A-Z]+)", 1)
+    large_int = ((head == "DECIMAL") & F.try_variant_get(value, "$", "bigint").isNull()
+                 & ~F.to_json(value).contains("."))
     return (F.when(value.isNull(), F.lit(None))
             .when(F.is_variant_null(value), F.lit("null"))
             .when(head == "BOOLEAN", F.lit("bool"))
-            .when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
+            .when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | large_int, F.lit("int"))
             .when(head.isin("DECIMAL", "DOUBLE", "FLOAT"), F.lit("float"))
             .when(head == "STRING", F.lit("str"))
             .when(head == "ARRAY", F.lit("list"))
@@ -126,30 +127,27 @@ def payload_checksum(text: Column) -> Column:
     return F.sha2(canonical_json(text), 256)
 
 
-def sha256_hex(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
-
-
 _NUMBER_HEADS = ("DECIMAL", "DOUBLE", "FLOAT")
 
 
-def _neg_zero_literal(text: Column, path: str) -> Column:
-    """The literal of a negative zero written for the last key of ``path``
-    in ``text`` ('-0.0', '-0'), else ''.  VARIANT drops the sign of a
-    negative zero, so such a literal is taken from the text."""
-    key = path.rsplit(".", 1)[-1]
-    return F.regexp_extract(
-        text, '"' + re.escape(key) + r'"\s*:\s*(-0(?:\.0*)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1)
+def float_repr(text: Column) -> Column:
+    """The text of a double ('1.25E7', '3.6E-5') as JSON writers print it.
 
-
-def _number_literal(text: Column, path: str) -> Column:
-    """The number literal written for the last key of ``path`` in ``text``,
-    else ''.  Used for numbers VARIANT holds as doubles (exponent forms
-    such as 3.6e-05), whose JSON text would otherwise be re-printed in
-    Java notation (3.6E-5)."""
-    key = path.rsplit(".", 1)[-1]
-    return F.regexp_extract(
-        text, '"' + re.escape(key) + r'"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}\]]', 1)
+    Plain digits for exponents of -4 to 15 (12500000.0), else a lower-case
+    exponent of two or more digits (3.6e-05).
+    """
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    sign = F.regexp_extract(text, "^-", 0)
+    whole = F.regexp_extract(text, r"^-?([0-9]+)", 1)
+    part = F.regexp_replace(F.regexp_extract(text, r"\.([0-9]+)E", 1), "^0$", "")
+    digits = F.concat(whole, part)
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), F.lit("0"))
+    return (F.when(exponent.isNull(), text)
+            .when(exponent.between(-4, -1), F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+            .when(exponent.between(0, 15), F.concat(sign, F.substr(padded, F.lit(1), exponent + 1), F.lit("."),
+                                                    F.substr(padded, exponent + 2)))
+            .otherwise(F.concat(sign, whole, F.when(part != "", F.concat(F.lit("."), part)).otherwise(F.lit("")),
+                                F.format_string("e%+03d", exponent))))
 
 
 def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
@@ -159,7 +157,7 @@ def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
 
     NULL when the key is absent, 'null' for an explicit null, strings
     quoted and escaped.  Decimal numbers keep their digits (VARIANT stores
-    them as decimals), numbers held as doubles keep their written literal,
+    them as decimals), numbers held as doubles print as ``float_repr`` says,
     a float written with a zero fraction keeps its '.0', and a negative
     zero keeps its sign.
 
@@ -179,12 +177,12 @@ def with_value_texts(df: DataFrame, text_col: str, parsed_col: str,
         sub, head, raw = F.col(f"_vt_s{i}"), F.col(f"_vt_h{i}"), F.col(f"_vt_j{i}")
         number = head.isin(*_NUMBER_HEADS)
         zero = F.try_variant_get(sub, "$", "double") == F.lit(0.0)
-        neg = _neg_zero_literal(F.col(text_col), path)
-        written = _number_literal(F.col(text_col), path)
+        # VARIANT drops the sign of a negative zero, so only zeros are read again.
+        negative = F.get_json_object(F.col(text_col), path).startswith("-")
         outs.append(F.when(sub.isNull(), F.lit(None).cast("string"))
                     .when(F.is_variant_null(sub), F.lit("null"))
-                    .when(number & zero & (neg != ""), neg)
-                    .when((head == "DOUBLE") & (written != ""), written)
+                    .when(number & zero & negative, F.lit("-0.0"))
+                    .when(head == "DOUBLE", float_repr(raw))
                     .when(number & ~raw.rlike(r"[.eE]"), F.concat(raw, F.lit(".0")))
                     .otherwise(raw).alias(name))
     temps = [f"_vt_{k}{i}" for i in range(n) for k in "shj"]

@@ -72,13 +72,13 @@ def with_extra_text(df: DataFrame, text_col: str, parsed_col: str, spec, name: s
 
 
 def _money(v: Column, path: str, decimals: int) -> Column:
-    amount = F.coalesce(_get(v, path, "decimal(38,18)"), F.lit(0).cast("decimal(38,18)"))
-    return F.format_number(amount, decimals)
+    """The amount with thousands separators, read in the finest type that holds it; 0 when absent."""
+    fitting = [F.format_number(_get(v, path, dtype), decimals) for dtype in ("decimal(38,18)", "decimal(38,6)", "double")]
+    return F.coalesce(*fitting, F.format_number(F.lit(0), decimals))
 
 
 def _signed_change(v: Column, path: str) -> Column:
-    amount = F.coalesce(_get(v, path, "decimal(38,18)"), F.lit(0).cast("decimal(38,18)"))
-    text = F.regexp_replace(F.format_number(amount, 2), ",", "")
+    text = F.regexp_replace(_money(v, path, 2), ",", "")
     return F.when(text.startswith("-"), text).otherwise(F.concat(F.lit("+"), text))
 
 

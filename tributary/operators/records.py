@@ -18,8 +18,8 @@ UNIFIED_COLUMNS = ("id", "source_type", "source_id", "title", "description", "co
 MAX_PAGE_SIZE = 100
 
 
-def unified_view(records: DataFrame) -> DataFrame:
-    """All 15 unified columns cleaned for output.
+def unified_view(records: DataFrame, *others: str) -> DataFrame:
+    """All 15 unified columns cleaned for output, then ``others`` as they are.
 
     Text columns are trimmed, cut to 500 code points and blank becomes NULL;
     tags lose NULL and blank items.  Filters run on stored values, so this
@@ -27,7 +27,7 @@ def unified_view(records: DataFrame) -> DataFrame:
     """
     cleaned = {c: clean_text(F.col(c)) for c in TEXT_COLUMNS}
     cleaned["tags"] = clean_tag_list(F.col("tags"))
-    return records.select(*[cleaned.get(c, F.col(c)).alias(c) for c in UNIFIED_COLUMNS])
+    return records.select(*[cleaned.get(c, F.col(c)).alias(c) for c in UNIFIED_COLUMNS], *others)
 
 
 def source_predicate(source_type: str | None) -> Column | None:
@@ -151,8 +151,7 @@ def data_query(records: DataFrame, source_type: str | None = None, category: str
     """
     predicate = record_filter(source_type, category, author, search, start, end)
     filtered = apply_filter(records, predicate)
-    page_rows = paginate(filtered, page, page_size, sort_by, order)
-    cleaned = unified_view(page_rows.drop("position")).join(page_rows.select("id", "position"), "id")
+    cleaned = unified_view(paginate(filtered, page, page_size, sort_by, order), "position")
     totals = page_totals(records, predicate, page_size)
     return _attach_single_row(cleaned, totals)
 

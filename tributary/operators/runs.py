@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.ordering import pair_with_next, with_position
+from tributary.functions.ordering import pair_with_next
 
 RUN_STATUSES = ("running", "success", "failed", "partial")
 SOURCE_TYPES = ("api", "csv", "rss")
@@ -332,7 +332,3 @@ def batch_summary(runs: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "success").alias("succeeded"),
         F.count_if(F.col("status") == "failed").alias("failed"),
         F.coalesce(F.sum("duration_seconds"), F.lit(0.0)).alias("elapsed_seconds"))
-
-
-def list_by_position(df: DataFrame, order) -> DataFrame:
-    return with_position(df, order)

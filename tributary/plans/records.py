@@ -67,12 +67,12 @@ def page_totals(spark: SparkSession, tables_dir: str, search: str = "urgent",
     return rec.page_totals(_records(spark, tables_dir), pred, page_size)
 
 
-def data_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Page 2 of rss records in a 'markets' category mentioning 'report',
+def data_query(spark: SparkSession, tables_dir: str, page: int = 2) -> DataFrame:
+    """A page of rss records in a 'markets' category mentioning 'report',
     published from 15 January 2024, sorted by title."""
     out = rec.data_query(_records(spark, tables_dir), source_type="rss", category="markets",
                          author="", search="report", start=datetime(2024, 1, 15, tzinfo=timezone.utc),
-                         end=None, sort_by="title", order="asc", page=2, page_size=20)
+                         end=None, sort_by="title", order="asc", page=page, page_size=20)
     return out.select("id", "position", "title", "description", "category", "published_at",
                       "total_items", "total_pages")
 

@@ -83,8 +83,9 @@ def fit_rates(profiles: DataFrame, targets: list[float], steps: int = STEPS) ->
     per domain and step.
     """
     def totals(rate: Column) -> list[float]:
-        rows = (profiles.select(F.posexplode("posterior").alias("at", "p"), (rate * F.col("n_tokens")).alias("mass"))
-                .groupBy("at").agg(F.sum(F.col("p") * F.col("mass")).alias("total")).collect())
+        # The mass is set below the generator, so once a profile and not once a domain.
+        rows = (profiles.select("posterior", (rate * F.col("n_tokens")).alias("mass"))
+                .select(F.posexplode("posterior").alias("at", "p"), "mass").groupBy("at").agg(F.sum(F.col("p") * F.col("mass")).alias("total")).collect())
         found = {r["at"]: r["total"] for r in rows}
         return [found.get(i, 0.0) for i in range(len(targets))]
 

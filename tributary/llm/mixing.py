@@ -10,6 +10,9 @@ posterior and rate, so all steps run on a table of distinct feature profiles.
 
 from __future__ import annotations
 
+import math
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,9 @@ from tributary.llm.common import table, written
 
 SOURCE_TRUST = 0.95
 TEMPERATURE = 0.5
-STEPS = 100
-MOMENTUM = 0.8
-TOLERANCE = 1e-6
+STEPS = 1_000
+TOLERANCE = 1e-4
+STILL = 1e-6
 STORED_STEPS = 5
 FEATURES = ("lang", "size", "layout", "wording")
 # More domains or profiles than this would not fit the driver or a broadcast.
@@ -77,10 +80,12 @@ def domain_posteriors(profiles: DataFrame, domains: list[str], trust: float) ->
 def fit_rates(profiles: DataFrame, targets: list[float], steps: int = STEPS) -> DataFrame:
     """``profile`` and ``rate`` >= 0 so that expected token totals come closest to ``targets``.
 
-    A gradient step is scaled by each profile's overlap with the whole corpus,
-    which bounds the curvature, so no step size has to be tuned; each step
-    starts a little further along the last one.  The driver holds one number
-    per domain and step.
+    Each domain's gap is measured against the domain's own tokens, so small
+    domains are met as closely, and as soon, as large ones, and no step size
+    has to be tuned.  Steps build up momentum, which starts anew when the gaps
+    grow.  The fit ends when every total is within ``TOLERANCE`` of its own
+    target or, where that cannot be met, no longer moves; it warns if ``steps``
+    run out before.  The driver holds one number per domain and step.
     """
     def totals(rate: Column) -> list[float]:
         # The mass is set below the generator, so once a profile and not once a domain.
@@ -89,26 +94,34 @@ def fit_rates(profiles: DataFrame, targets: list[float], steps: int = STEPS) ->
         found = {r["at"]: r["total"] for r in rows}
         return [found.get(i, 0.0) for i in range(len(targets))]
 
-    whole = totals(F.lit(1.0))
-    scale = F.greatest(_dot(F.col("posterior"), _vector(whole)), F.lit(1e-9))
+    def step(state: Column, now: Column) -> Column:
+        ahead = state["rate"] + now["momentum"] * (state["rate"] - state["before"])
+        rate = F.greatest(ahead - _dot(F.col("posterior"), now["gap"]), F.lit(0.0))
+        return F.struct(rate.alias("rate"), state["rate"].alias("before"))
 
-    def step(state: Column, gap: Column) -> Column:
-        rate = F.greatest(state["ahead"] - _dot(F.col("posterior"), gap) / scale, F.lit(0.0))
-        return F.struct(rate.alias("rate"), (rate + MOMENTUM * (rate - state["rate"])).alias("ahead"))
+    def settled(now: float, last: float, target: float, all_tokens: float) -> bool:
+        return abs(now - target) <= TOLERANCE * target or abs(now - last) <= STILL * (target or all_tokens)
 
-    profiles = profiles.withColumn("state", F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead")))
-    state, gaps, reached, last = F.col("state"), [], whole, None
+    whole = totals(F.lit(1.0))
+    profiles = profiles.withColumn("state", F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("before")))
+    state, passed, reached, before = F.col("state"), [], whole, whole
+    pace, momentum, loss = 1.0, 0.0, math.inf
     for done in range(1, steps + 1):
-        gap = [a - b for a, b in zip(reached, targets)]
-        if last and max(abs(a - b) for a, b in zip(gap, last)) <= TOLERANCE * max(sum(targets), 1.0):
-            break
-        gaps, last = [*gaps, gap], gap
-        passed = F.expr(f"array({','.join('array(' + ','.join(f'{g!r}D' for g in one) + ')' for one in gaps)})")
-        state = F.aggregate(passed, F.col("state"), step)
+        gap = [(a + momentum * (a - b) - t) / w if w else 0.0 for a, b, t, w in zip(reached, before, targets, whole)]
+        passed.append(F.struct(_vector(gap).alias("gap"), F.lit(momentum).alias("momentum")))
+        state = F.aggregate(F.array(*passed), F.col("state"), step)
         if done % STORED_STEPS == 0:  # else each step would repeat all before it
             profiles = written(profiles.withColumn("state", state), "mixing-state")
-            state, gaps = F.col("state"), []
-        reached = totals(state["ahead"])
+            state, passed = F.col("state"), []
+        before, reached = reached, totals(state["rate"])
+        if all(map(settled, reached, before, targets, whole)):
+            break
+        last, loss = loss, sum((a - t) ** 2 / w for a, t, w in zip(reached, targets, whole) if w)
+        pace = 1.0 if loss > last else pace
+        following = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        pace, momentum = following, (pace - 1) / following
+    else:
+        warnings.warn(f"token totals still moved after {steps} steps; some domains may miss their targets", stacklevel=2)
     return profiles.select("profile", state["rate"].alias("rate"))
 
 
@@ -117,7 +130,7 @@ def mix(docs: DataFrame, targets: dict[str, float] | None = None, trust: float =
     """``docs`` with ``n_tokens``, ``rate`` and ``copies``, how often to repeat each.
 
     ``targets`` weighs sources; those it leaves out weigh nothing, and names
-    that no document has are ignored.  By default a source weighs its tokens
+    that no document has, or only ones without a token, are ignored.  By default a source weighs its tokens
     to the power ``temperature``.  The corpus keeps its expected number of
     tokens.  ``copies`` rounds ``rate`` up or down by a hash of ``doc_id``, so
     that totals hold on average and a rerun draws the same.  A null text has no
@@ -133,7 +146,7 @@ def mix(docs: DataFrame, targets: dict[str, float] | None = None, trust: float =
     if len(found) > MAX_DOMAINS:
         raise ValueError(f"more than {MAX_DOMAINS} sources; group them into domains first")
     sizes = {r["source"]: r["n"] for r in found}
-    weights = [targets.get(s, 0.0) if targets is not None else n ** temperature for s, n in sizes.items()]
+    weights = [0.0 if not n else targets.get(s, 0.0) if targets is not None else n ** temperature for s, n in sizes.items()]
     if sum(weights):
         tokens = profiles.agg(F.sum("n_tokens")).first()[0]
         posteriors = written(domain_posteriors(profiles, list(sizes), trust), "mixing-posteriors")

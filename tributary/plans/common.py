@@ -6,7 +6,7 @@ import hashlib
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.session import prepare, shared_dir
@@ -52,6 +52,38 @@ def run_name(spark: SparkSession, tables_dir: str, job: str, *tables: str) -> st
                                         .select(*LANDING_COLUMNS[t])) for t in tables)])
 
 
+def _row_digest(rows: DataFrame) -> Column:
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    return F.xxhash64(*rows.columns, *(F.col(c).isNull() for c in rows.columns))
+
+
+def content_name(job: str, *tables: DataFrame) -> str:
+    """The run id of ``job`` over all that ``tables`` hold; any changed value gives another."""
+    return "-".join([job, *(fingerprint(t.select(_row_digest(t).alias("digest"))) for t in tables)])
+
+
+def current_rows(store: Store, table: str, seed: DataFrame, key: str) -> DataFrame:
+    """The newest version of ``table``, with the rows that ``seed`` changed since.
+
+    Rows of a key that was added, changed or removed in the seed after that
+    version was made are taken from the seed; the store's own changes to the
+    others stay.  Needs ``note_seed`` before each commit.
+    """
+    run = store.latest_run(table)
+    if run is None or not store.committed(f"{table}_seed", run):
+        return seed
+    then, now = store.version(f"{table}_seed", run), seed.select(key, _row_digest(seed).alias("digest"))
+    changed = now.exceptAll(then).union(then.exceptAll(now)).select(key).distinct()
+    return (store.version(table, run).join(changed, key, "left_anti").select(*seed.columns)
+            .unionByName(seed.join(changed, key, "left_semi").select(*seed.columns)))
+
+
+def note_seed(store: Store, table: str, seed: DataFrame, key: str, run_id: str) -> None:
+    """Record what ``seed`` held when ``run_id`` made its version of ``table``."""
+    if not store.committed(f"{table}_seed", run_id):
+        store.commit(f"{table}_seed", seed.select(key, _row_digest(seed).alias("digest")), run_id)
+
+
 def run_once(store: Store, table: str, run_id: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Commit ``compute()`` as ``table`` for ``run_id`` unless already committed.
 

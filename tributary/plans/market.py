@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tributary.functions.jsontext import merge_objects, payload_checksum, strip_meta_canonical, with_parsed_json
 from tributary.operators import market as mk
 from tributary.operators import merge as mg
-from tributary.plans.common import AS_OF, run_name, run_once, store_for
+from tributary.plans.common import AS_OF, content_name, run_name, run_once, store_for
 from tributary.session import prepare
 from tributary.sources import market as src
 from tributary.sources.tables import read_table
@@ -231,7 +231,7 @@ def unified_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = store_for(spark, tables_dir, "unified_upsert")
     raw = _read(spark, tables_dir, "raw_payloads")
     unified = _read(spark, tables_dir, "unified_records")
-    return run_once(store, "unified_records", run_name(spark, tables_dir, "unified_upsert", "raw_payloads"),
+    return run_once(store, "unified_records", content_name("unified_upsert", raw, unified),
                     lambda: mg.merge_unified(unified, article_batch(raw), AS_OF))
 
 

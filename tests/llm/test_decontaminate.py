@@ -37,7 +37,7 @@ def test_edited_items_are_found_and_others_left(spark):
     items = [(i, prose(30)) for i in range(8)] + [(50, "too short"), (51, None), (52, ""), (3, "A second row   of one item, long enough to count.")]
     docs = [(i, prose(40) + " " + edited(items[i % 8][1], i % 14, random).upper() + "\n" + prose(40)) for i in range(60)]
     docs += [(100 + i, prose(200)) for i in range(20)]
-    docs += [(200, None), (201, ""), (None, items[1][1]), (202, "too short"), (203, "x " * 100_000 + items[3][1]), (203, items[3][1][2:]), (204, items[-1][1])]
+    docs += [(200, None), (201, ""), (None, items[1][1]), (202, "too short"), (205, "Is it (Too\nshort)?"), (206, "too shorter"), (207, "too shirt"), (208, "too shorter, too short"), (203, "x " * 100_000 + items[3][1]), (203, items[3][1][2:]), (204, items[-1][1])]
     rows = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id long, text string, edits int")
     benchmark = spark.createDataFrame([(i, t, "x") for i, t in items], "item_id long, text string, doc_id string")
     expected = {}
@@ -49,6 +49,7 @@ def test_edited_items_are_found_and_others_left(spark):
                 edits = 0 if item in text else plain_closest(item, text)
                 if edits <= int(len(item) * decontaminate.EDIT_RATE):
                     expected[doc_id, item_id] = min(edits, expected.get((doc_id, item_id), edits))
+    expected |= {(doc_id, 50): 0 for doc_id in (202, 205, 208)}  # a short item counts unedited and as whole words
     for block in (decontaminate.BLOCK_CHARS, 300):
         found = decontaminate.find_leaks(rows, benchmark, block_chars=block).collect()
         assert {(r.doc_id, r.item_id): r.edits for r in found} == expected and len(found) == len(expected)

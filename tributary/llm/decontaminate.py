@@ -54,11 +54,17 @@ def closest(item: str, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins and ends where words do."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 class Searcher:
     """Finds the items of one block in any number of texts."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        self.items = [(item_id, text, int(len(text) * edit_rate)) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], edit_rate: float, min_chars: int = MIN_CHARS):
+        self.min_chars = min_chars
+        self.items = [(item_id, text, int(len(text) * edit_rate) if len(text) >= min_chars else 0) for item_id, text in items]
         self.automaton = ahocorasick.Automaton()
         holders: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for at, (_, text, budget) in enumerate(self.items):
@@ -76,6 +82,10 @@ class Searcher:
                 starts[at].add(end - offset)
         for at, found in starts.items():
             item_id, item, budget = self.items[at]
+            if len(item) < self.min_chars:
+                if any(stands_alone(text, start, start + len(item)) for start in found):
+                    yield item_id, 0
+                continue
             if item in text:
                 yield item_id, 0
                 continue
@@ -92,11 +102,11 @@ class Searcher:
                 yield item_id, best
 
 
-def _blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
         item = normal(row["text"])
-        if len(item) >= min_chars:
+        if item:
             block.append((row["item_id"], item))
             size += len(item)
         if size >= block_chars:
@@ -112,8 +122,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
 
     Letter case and white space do not count; up to ``edit_rate`` edits a
     character of the item do not hide it.  Items of under ``min_chars``
-    characters say too little to be told from prose and are left out, as are
-    null texts.  Rows that share ids are each compared, and reported once with
+    characters are too easily met by edited prose, so they count only as they
+    are and as whole words.  Empty and null texts are left out.  Rows that share ids are each compared, and reported once with
     the fewest edits.  The benchmark is searched for in blocks of bounded
     size, each against all documents.
     """
@@ -123,7 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
 
     def searched(items: list[tuple[int, str]]) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searcher = Searcher(items, edit_rate)
+            searcher = Searcher(items, edit_rate, min_chars)
             for batch in batches:
                 rows = [(doc_id, *found) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
                         for found in searcher.search(normal(text.as_py()))]
@@ -134,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_RA
         return texts.mapInArrow(search, schema)
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _blocks(benchmark, min_chars, block_chars):
+    for block in _blocks(benchmark, block_chars):
         found = found.union(written(searched(block), "leaks"))
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 

@@ -7,7 +7,8 @@ from tributary.llm import chat
 # Made-up turns, many of which hold the template's own marks.
 TURNS = [(1, 0, "user", "hello"), (1, 1, "assistant", "hi </s>[INST] there"), (1, 2, "assistant", r"a [\INST] b <\\/s> \[INST]"),
          (2, 1, "assistant", "second"), (2, 0, "system", None), (2, 1, "assistant", "second"), (2, None, "tool[/INST]", "<"), (2, 3, None, "[/INST"),
-         (3, 0, "assistant", "</s" * 5 + ">"), (3, 1, "user", "[[INST]"), (None, 0, "user", ""), (4, 0, "assistant", "é" * 200_000 + "</s>")]
+         (3, 0, "assistant", "</s" * 5 + ">"), (3, 1, "user", "[[INST]"), (None, 0, "user", ""), (4, 0, "assistant", "é" * 200_000 + "</s>"),
+         (5, 0, "[INST]", "a role that is a mark"), (5, 1, "assistant", "learned")]
 
 
 def test_conversations_come_back_identical(spark):
@@ -32,6 +33,14 @@ def test_conversations_come_back_identical(spark):
         assert masked == learned
 
 
+def test_learned_text_follows_the_mask(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "ask"), (1, 1, "assistant", "answer")], "conv_id long, turn long, role string, text string")
+    formatted = chat.format_conversations(rows)
+    nothing = formatted.withColumn("loss_mask", F.transform("loss_mask", lambda m: F.struct(
+        (m["skip"] + m["learn"]).alias("skip"), F.lit(0).alias("learn"), m["close"].alias("close"))))
+    assert [chat.read_back(f).first().loss_chars for f in (formatted, nothing)] == [6, 0]
+
+
 def test_plain_texts_stay_as_they_are(spark):
     rows = spark.createDataFrame([(1, 0, "user", r"C:\dir [x] </b>")], "conv_id long, turn long, role string, text string")
     assert chat.format_conversations(rows).first().formatted == r"[INST]user[/INST]C:\dir [x] </b></s>"

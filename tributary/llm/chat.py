@@ -30,12 +30,13 @@ def _written(role: Column, text: Column) -> Column:
 
 
 def parse(formatted: Column) -> Column:
-    """The turns of a formatted conversation: ``role``, ``text`` and ``chars`` as written."""
+    """The turns of a formatted conversation: ``role`` and ``text``, with the ``role_chars`` and ``chars`` they have as written."""
     def turn(part: Column) -> Column:
         at = F.instr(part, BODY)
         text = F.substr(part, at + F.lit(len(BODY)))
-        return F.struct(unescape(F.substr(part, F.lit(len(OPEN) + 1), at - F.lit(len(OPEN) + 1))).alias("role"),
-                        unescape(text).alias("text"), F.length(text).alias("chars"))
+        role = F.substr(part, F.lit(len(OPEN) + 1), at - F.lit(len(OPEN) + 1))
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"),
+                        F.length(role).alias("role_chars"), F.length(text).alias("chars"))
 
     parts = F.split(formatted, END, -1)
     return F.transform(F.slice(parts, F.lit(1), F.size(parts) - 1), turn)
@@ -69,21 +70,30 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     def masked(turn: Column) -> Column:
         learned = turn["role"] == LEARNED_ROLE
-        around = len(OPEN + BODY) + F.length(escape(turn["role"]))
+        around = len(OPEN + BODY) + turn["role_chars"]
         return F.struct((around + F.when(learned, 0).otherwise(turn["chars"])).alias("skip"),
                         F.when(learned, turn["chars"]).otherwise(0).alias("learn"), F.lit(len(END)).alias("close"))
 
     return whole.withColumn("loss_mask", F.transform(parse(F.col("formatted")), masked))
 
 
+def learned_text(formatted: Column, loss_mask: Column) -> Column:
+    """What ``loss_mask`` leaves to learn of ``formatted``, each piece as it was before escaping."""
+    def cut(done: Column, part: Column) -> Column:
+        start = done["at"] + part["skip"]
+        piece = unescape(F.substr(formatted, start + 1, part["learn"]))
+        return F.struct((start + part["learn"] + part["close"]).alias("at"), F.concat(done["text"], piece).alias("text"))
+
+    return F.aggregate(loss_mask, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut, lambda done: done["text"])
+
+
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Digests of the turns and of the learned text, as the formatted text yields them."""
+    """Digests of the turns, as the formatted text yields them, and of the text under the loss mask."""
     parsed = formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
-                              parse(F.col("formatted")).alias("turns"))
+                              parse(F.col("formatted")).alias("turns"), learned_text(F.col("formatted"), F.col("loss_mask")).alias("learned"))
     every = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == LEARNED_ROLE), lambda t: t["text"]), "")
     return (parsed.select("conv_id", "formatted_chars", F.size("turns").cast("long").alias("n_turns"),
-                          every.alias("every"), learned.alias("learned"))
+                          every.alias("every"), "learned")
             .select("conv_id", "n_turns", F.sha2(F.col("every").cast("binary"), 256).alias("turns_sha256"),
                     F.length("learned").cast("long").alias("loss_chars"),
                     F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"), "formatted_chars"))

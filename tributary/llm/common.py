@@ -11,6 +11,7 @@ from tributary.session import shared_dir
 
 # Python workers see a batch at a time; very long texts fill one early.
 BATCH_BYTES = 32 * 1024 * 1024
+HOT_SHARE = 1000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -44,6 +45,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread_lookup(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns that ``values`` holds for their ``key``, null where it holds none.
+
+    ``values`` has one row a key.  Keys with over a ``HOT_SHARE``-th of all
+    rows, of which there are fewer than that, are looked up by broadcast; their
+    rows stay where they are spread instead of meeting in one task.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = rows.agg(F.count(F.lit(1)).alias("_all"))
+    hot = counts.join(F.broadcast(total), F.col("_rows") * HOT_SHARE > F.col("_all")).select(key)
+    held = F.struct(*(c for c in values.columns if c != key))
+    few = values.join(F.broadcast(hot), key).select(key, held.alias("_hot"))
+    salt = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.monotonically_increasing_id(), F.lit(HOT_SHARE)))
+    spread = rows.join(F.broadcast(few), key, "left").withColumn("_salt", salt.cast("int"))
+    found = spread.join(values.select(key, held.alias("_cold"), F.lit(0).alias("_salt")), [key, "_salt"], "left")
+    return found.select(*rows.columns, F.coalesce("_hot", "_cold").alias("_value")).select(*rows.columns, "_value.*")
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether ``doc_id`` falls into the fold of a split that never trains; a null id does not."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))

@@ -30,7 +30,7 @@ RUN = 3
 ESTIMATE_HASHES = 128
 DEVIATIONS = 5.5
 # Texts that meet in more hashes than this are compared in several tasks.
-BLOCK_HASHES = 1 << 22
+BLOCK_HASHES = 1 << 21
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -56,49 +56,61 @@ def shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     return np.unique(_runs(hashes, min(shingle_words, len(words)))) if words else hashes
 
 
+class _Inverted:
+    """Which of many hash sets hold each hash."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.count = len(sets)
+        hashes = np.concatenate(sets)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])[order]
+
+    def common(self, own: np.ndarray) -> np.ndarray:
+        """For every set, how many hashes it shares with ``own``."""
+        starts = np.searchsorted(self.hashes, own)
+        spans = np.searchsorted(self.hashes, own, "right") - starts
+        places = np.repeat(starts - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
+        return np.bincount(self.owners[places], minlength=self.count)
+
+
 def alike(sets: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
     """Links that join all sets which chains of pairs with ``percent`` similarity join.
 
     Each set is compared only with those that no chain has reached yet, first
     by the estimate of the joined sketches, then exactly.
     """
-    sizes = np.array([len(s) for s in sets])
     sketches = [s[:ESTIMATE_HASHES] for s in sets]
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sketches])
-    retained = np.concatenate(sketches)
-    order = np.argsort(retained, kind="stable")
-    retained, owner = retained[order], owner[order]
-    last = np.array([s[-1] if len(s) == ESTIMATE_HASHES else np.uint64(2**64 - 1) for s in sketches], np.uint64)
+    retained, full = _Inverted(sketches), _Inverted(sets)
+    sizes = np.array([len(s) for s in sets])
+    none = np.uint64(2**64 - 1)
+    padded = np.full((len(sets), ESTIMATE_HASHES), none)
+    for row, sketch in zip(padded, sketches):
+        row[:len(sketch)] = sketch
     share = percent / 100
-    open_, waiting, a, b = np.ones(len(sets), bool), [], [], []
-    for first in range(len(sets)):
-        if not open_[first]:
-            continue
-        open_[first] = False
-        waiting.append(first)
-        while waiting:
-            at = waiting.pop()
-            own = sketches[at]
-            starts, ends = np.searchsorted(retained, own), np.searchsorted(retained, own, "right")
-            spans = ends - starts
-            places = np.repeat(starts - np.r_[0, np.cumsum(spans)[:-1]], spans) + np.arange(spans.sum())
-            common = np.bincount(owner[places], minlength=len(sets))
-            low, high = np.minimum(sizes, sizes[at]), np.maximum(sizes, sizes[at])
-            near = np.flatnonzero(open_ & (common > 0) & (100 * low >= percent * high))
-            if not near.size:
-                continue
-            # Both sketches are complete up to the smaller of their last hashes.
-            upto = np.minimum(last[near], last[at])
-            theirs = np.array([np.searchsorted(sketches[i], u, "right") for i, u in zip(near.tolist(), upto)])
-            union = np.searchsorted(own, upto, "right") + theirs - common[near]
-            near = near[common[near] >= union * share - DEVIATIONS * np.sqrt(union * share * (1 - share))]
-            for other in near.tolist():
-                both = len(np.intersect1d(sets[at], sets[other], assume_unique=True))
-                if 100 * both >= percent * (sizes[at] + sizes[other] - both):
-                    open_[other] = False
-                    waiting.append(other)
-                    a.append(at)
-                    b.append(other)
+    left, a, b = np.arange(len(sets)), [], []
+    waiting = []
+    while left.size:
+        if not waiting:
+            waiting.append(int(left[0]))
+            left = left[1:]
+        at = waiting.pop()
+        low, high = np.minimum(sizes[left], sizes[at]), np.maximum(sizes[left], sizes[at])
+        overlap = retained.common(sketches[at])[left]
+        fits = (overlap > 0) & (100 * low >= percent * high)
+        near, overlap = left[fits], overlap[fits]
+        # Both sketches are complete up to the smaller of their last hashes.
+        upto = np.minimum(padded[near, -1], padded[at, -1])
+        theirs = np.minimum((padded[near] <= upto[:, None]).sum(axis=1), sizes[near])
+        union = np.searchsorted(sketches[at], upto, "right") + theirs - overlap
+        near = near[overlap >= union * share - DEVIATIONS * np.sqrt(union * share * (1 - share))]
+        if near.size:
+            both = full.common(sets[at])[near]
+            found = near[100 * both >= percent * (sizes[at] + sizes[near] - both)]
+            a += [at] * len(found)
+            b += found.tolist()
+            waiting += found.tolist()
+            left = np.setdiff1d(left, found, assume_unique=True)
     return a, b
 
 

@@ -39,7 +39,7 @@ def test_full_walk_equals_brute_force(spark):
     rows = [(i, grid(random.normal(size=8) * random.uniform(0.2, 3))) for i in range(700)]
     rows += [(1000 + i, rows[40][1]) for i in range(60)] + [(40, rows[40][1]), (60, rows[61][1])]
     rows += [(2000, None), (2020, [0.0] * 8), (2040, [1.0] * 7 + [None]), (2060, [float("nan")] * 8), (2080, [float("inf")] * 8), (2100, [1.0]), (2120, []), (None, rows[0][1])]
-    got = found(neighbours.nearest(frame(spark, rows), 20, k=5, leaf_rows=40, recall=1.0, block_rows=16))
+    got = found(neighbours.nearest(frame(spark, rows), 20, k=5, leaf_rows=40, recall=1.0, query_rows=16))
     want = exact(rows, 20, 5)
     assert set(got) == set(want)
     hits = sum(len(set(got[q]) & set(want[q])) for q in want)

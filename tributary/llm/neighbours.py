@@ -3,8 +3,9 @@
 Vectors are lengthened to one common length by an extra coordinate, which
 turns the largest inner product into the smallest angle.  Every tree halves
 the space again and again along random directions; a query walks all trees
-from one priority queue, nearest boundary first, and its leaves' vectors are
-compared exactly.  Equal vectors are one entry, however many rows hold them.
+from one priority queue, nearest boundary first.  A task then streams one
+tree's vectors, leaf by leaf, past the queries that visit the leaf, and keeps
+each query's best by their exact products.  Equal vectors are one entry, however many rows hold them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tributary.functions.ordering import with_position
 from tributary.llm.common import prepare, table, written
 
 K = 20
@@ -28,8 +30,8 @@ RECALL = 0.95
 TRIALS = 200
 # The trees are fitted on at most so many vectors; all vectors are indexed.
 SAMPLE_ROWS = 50_000
-# A leaf with more vectors is compared in several tasks.
-BLOCK_ROWS = 4_096
+# Queries that one task holds, with their best candidates, while vectors stream past.
+QUERY_ROWS = 32_768
 
 
 def _split(points: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray, float]:
@@ -160,6 +162,41 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(flat), -1)
 
 
+class _Best:
+    """The ``keep`` best candidates so far of every query that a task holds; ties go to the smaller name."""
+
+    def __init__(self, queries: int, keep: int):
+        self.keep = keep
+        self.least = np.full(queries, -np.inf)
+        self.held, self.new, self.waiting = [np.empty((0,))] * 3, [], 0
+
+    def add(self, asking: np.ndarray, points: np.ndarray, names: np.ndarray, vectors: np.ndarray) -> None:
+        for start in range(0, len(asking), 1024):
+            part = asking[start:start + 1024]
+            scores = points[part] @ vectors.T
+            bound = self.least[part]
+            if len(names) > self.keep:
+                bound = np.maximum(bound, np.partition(scores, -self.keep, axis=1)[:, -self.keep])
+            q, c = np.nonzero(scores >= bound[:, None])
+            self.new.append((part[q], names[c], scores[q, c]))
+            self.waiting += len(q)
+        if self.waiting > 4 * self.keep * len(self.least):
+            self.settle()
+
+    def settle(self) -> list[np.ndarray]:
+        """Query, name and score of the best, having dropped the rest."""
+        if self.new:
+            rows = [np.concatenate(c) for c in zip(*([tuple(self.held)] if len(self.held[0]) else []), *self.new)]
+            order = np.lexsort((rows[1], -rows[2], rows[0]))
+            rows = [r[order] for r in rows]
+            starts = np.searchsorted(rows[0], rows[0])
+            place = np.arange(len(starts)) - starts
+            last = place == self.keep - 1
+            self.least[rows[0][last]] = rows[2][last]
+            self.held, self.new, self.waiting = [r[place < self.keep] for r in rows], [], 0
+        return self.held
+
+
 def clean_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` of the rows that take part in a search.
 
@@ -176,7 +213,7 @@ def clean_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, query_every: int, k: int = K, trees: int = TREES, leaf_rows: int = LEAF_ROWS,
-            recall: float = RECALL, sample_rows: int = SAMPLE_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
+            recall: float = RECALL, sample_rows: int = SAMPLE_ROWS, query_rows: int = QUERY_ROWS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id``, ``score``: the ``k`` largest inner products found.
 
     Queries are the rows whose ``vec_id`` is divisible by ``query_every``;
@@ -201,50 +238,89 @@ def nearest(vectors: DataFrame, query_every: int, k: int = K, trees: int = TREES
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     forest = Forest.fit(_matrix(sample["vector"]), longest, count, k, trees, leaf_rows, recall)
 
-    def placed(walk: bool):
-        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(forest.leaves(_matrix(batch.column(1)))[:, 0], pa.int32())], ["entry", "vector", "home"])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row a query and tree, with the visited leaves as bits."""
+        for batch in batches:
+            trees, at, visited = [], [], []
+            for row, point in enumerate(_matrix(batch.column(1)) if batch.num_rows else []):
+                near = np.array(forest.near_leaves(point))
+                for tree in np.unique(near[:, 0]).tolist():
+                    bits = np.zeros(len(forest.trees[tree].cuts) + 1, bool)
+                    bits[-1 - near[near[:, 0] == tree, 1]] = True
+                    trees.append(tree)
+                    at.append(row)
+                    visited.append(np.packbits(bits, bitorder="little").tobytes())
+            own = batch.take(pa.array(at, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(trees, pa.int32()), own.column(2), pa.array(np.full(len(at), -1), pa.int32()), own.column(0), own.column(1), pa.array(visited, pa.binary())], names)
+
+    def seen_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The leaves that any query of a task's parts visits."""
+        seen: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for tree, part, visited in zip(*(c.to_pylist() for c in batch.columns)):
+                bits = np.frombuffer(visited, np.uint8)
+                seen[tree, part] = seen[tree, part] | bits if (tree, part) in seen else bits
+        rows = [(tree, part, leaf) for (tree, part), bits in seen.items() for leaf in np.flatnonzero(np.unpackbits(bits, bitorder="little")).tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int32()) for c in (zip(*rows) if rows else ((), (), ()))], ["tree", "part", "leaf"])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                leaves = -1 - forest.leaves(_matrix(batch.column(1)))
+                own = batch.take(pa.array(np.repeat(np.arange(len(leaves)), leaves.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(np.tile(np.arange(leaves.shape[1]), len(leaves)), pa.int32()), pa.array(leaves.ravel(), pa.int32()), *own.columns],
+                                                 ["tree", "leaf", "entry", "vector"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come by tree and part: first its queries, then vectors by leaf."""
+        group, asked, best = None, [], None
+
+        def close() -> pa.RecordBatch:
+            q, near, scores = best.settle() if best else ((), (), ())
+            return pa.RecordBatch.from_arrays([pa.array(entries_of[q] if len(q) else [], pa.int64()), pa.array(near, pa.int64()), pa.array(scores, pa.float64())], ["entry", "near", "score"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = np.stack([c.to_numpy() for c in batch.columns[:3]])
+            cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
+            for start, end in zip(np.r_[0, cuts].tolist(), np.r_[cuts, batch.num_rows].tolist()):
+                tree, part, leaf = keys[:, start].tolist()
+                rows = batch.slice(start, end - start)
+                if (tree, part) != group:
+                    if best:
+                        yield close()
+                    group, asked, best = (tree, part), [], None
+                if leaf < 0:
+                    asked.append(rows)
                     continue
-                points = _matrix(batch.column(1))
-                if walk:
-                    own = [forest.near_leaves(p) for p in points]
-                    at = np.repeat(np.arange(len(points)), [len(o) for o in own])
-                    tree, leaf = np.array([x for o in own for x in o]).T
-                else:
-                    leaves = forest.leaves(points)
-                    at, tree, leaf = np.repeat(np.arange(len(points)), leaves.shape[1]), np.tile(np.arange(leaves.shape[1]), len(points)), leaves.ravel()
-                yield pa.RecordBatch.from_arrays([*batch.take(pa.array(at)).columns, pa.array(tree, pa.int32()), pa.array(leaf, pa.int32())],
-                                                 ["entry", "vector", "tree", "leaf"])
-        return place
+                if best is None:
+                    entries_of = np.concatenate([r["entry"].to_numpy() for r in asked])
+                    points = np.concatenate([_matrix(r["vector"]) for r in asked])
+                    visited = np.frombuffer(b"".join(b for r in asked for b in r["visited"].to_pylist()), np.uint8).reshape(len(points), -1)
+                    best, asked = _Best(len(points), k + 1), []
+                asking = np.flatnonzero(visited[:, leaf >> 3] >> (leaf & 7) & 1)
+                best.add(asking, points, rows["entry"].to_numpy(), _matrix(rows["vector"]))
+        if best:
+            yield close()
 
     kind = dict(entries.dtypes)["vector"]
-    schema = f"entry long, vector {kind}, tree int, leaf int"
-    indexed = entries.select("entry", "vector").mapInArrow(placed(False), schema)
-    blocks = written(indexed.groupBy("tree", "leaf").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks")), "vector-leaves")
-    stored = (indexed.join(blocks, ["tree", "leaf"])
-              .withColumn("block", F.pmod(F.xxhash64("entry"), "blocks").cast("int")).drop("blocks"))
-    sought = (queries.mapInArrow(placed(True), schema).join(blocks, ["tree", "leaf"])
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
-
-    def compare(asking: pa.Table, held: pa.Table) -> pa.Table:
-        found = []
-        if asking.num_rows and held.num_rows:
-            names, points = held["entry"].to_numpy(), _matrix(held["vector"])
-            for start in range(0, asking.num_rows, 1024):
-                part = asking.slice(start, 1024)
-                scores = _matrix(part["vector"]) @ points.T
-                if len(names) > k + 1:  # ties with the last are kept for the final ranking
-                    least = np.partition(scores, len(names) - k - 1, axis=1)[:, len(names) - k - 1]
-                    q, c = np.nonzero(scores >= least[:, None])
-                else:
-                    q, c = (x.ravel() for x in np.indices(scores.shape))
-                found.append((part["entry"].to_numpy()[q], names[c], scores[q, c]))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-        return pa.table({n: pa.array(c, t) for n, c, t in zip(("entry", "near", "score"), columns, (pa.int64(), pa.int64(), pa.float64()))})
-
-    key = ("tree", "leaf", "block")
-    pairs = (sought.groupBy(*key).cogroup(stored.groupBy(*key)).applyInArrow(compare, "entry long, near long, score double")
+    names = ["tree", "part", "leaf", "entry", "vector", "visited"]
+    schema = f"tree int, part int, leaf int, entry long, vector {kind}, visited binary"
+    # Queries that are near each other share a task, so that it needs few leaves.
+    located = with_position(queries.mapInArrow(homes, f"entry long, vector {kind}, home int"), [F.col("home"), F.col("entry")])
+    parted = located.select("entry", "vector", F.floor((F.col("position") - 1) / query_rows).cast("int").alias("part"))
+    sought = written(parted.mapInArrow(walk, schema), "vector-walks")
+    needed = sought.select("tree", "part", "visited").mapInArrow(seen_leaves, "tree int, part int, leaf int").distinct()
+    stored = (entries.select("entry", "vector").mapInArrow(index, f"tree int, leaf int, entry long, vector {kind}")
+              .join(needed, ["tree", "leaf"]).withColumn("visited", F.lit(None).cast("binary")).select(*names))
+    pairs = (sought.union(stored).repartition("tree", "part").sortWithinPartitions("tree", "part", "leaf")
+             .mapInArrow(compare, "entry long, near long, score double")
              .groupBy("entry", "near").agg(F.max("score").alias("score")))
 
     def ranked(df: DataFrame, group: str, name: str, keep: int) -> DataFrame:

@@ -76,7 +76,8 @@ def test_every_key_gets_its_own_number(count):
 def test_odd_texts_match_a_plain_walk(spark, slice_pairs):
     """Made-up texts: special strings, marks that one side cannot spell, long runs, null and empty."""
     texts = [None, "", " ", "a", "<|endoftext|> and </s><s>", "<0x41>", "a▁b", "﻿x", "naïve café \U0001f600\U0001f680", "  two\n\n\tlines\r\n",
-             "\x00", "12345 67", "x" * 5000, " " * 4000, "漢字" * 300, "the cat sat on the mat", "the cat sat on the mat", "unbelievable words"]
+             "\x00", "12345 67", "x" * 5000, " " * 4000, "漢字" * 300, "the cat sat on the mat", "the cat sat on the mat", "unbelievable words", "end ", "ends  ",
+             " \n x \t  y\u00a0 z \x1c w", "don't  stop 's", "a \n", "a\u3000 b"]
     docs = spark.createDataFrame([(i, t, "c") for i, t in enumerate(texts)], "doc_id long, text string, a string").repartition(3)
     files = [os.path.join(FOLDER, f) for f in (alignment.BYTE_FILE, alignment.PIECE_FILE)]
     rows = {r[0]: tuple(r)[1:] for r in alignment.align(docs, *files, slice_pairs).collect()}

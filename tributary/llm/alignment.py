@@ -1,10 +1,12 @@
 """Which tokens of two tokenizers stand for each other, counted over a corpus.
 
-Both token sequences of a text cover the same bytes.  Every byte range
-between two neighbouring token ends lies in one token of each side, so these
-ranges are the links between the two sequences.  The distinct linked pairs
-get a minimal perfect hash; dense count vectors indexed by it are added up
-over all tasks, and a second pass over the aligned texts looks the counts up.
+Both token sequences of a text cover the same bytes, and tokens that share
+bytes are linked.  The distinct linked pairs get a minimal perfect hash; dense
+count vectors indexed by it are added up over all tasks, and another pass
+aligns the texts again and looks the counts up.
+
+Neither tokenizer joins a space to what stands before it, so many texts are
+aligned at once by their distinct words.
 """
 
 from __future__ import annotations
@@ -13,9 +15,11 @@ import hashlib
 import json
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,10 @@ SLICE_PAIRS = 2_000_000
 # Count vectors are added up in parts of this length, at most so many in one task of the first level.
 PART_COUNTS = 1 << 16
 FAN_IN = 64
+# Texts whose distinct words a task aligns at a time.
+TEXTS = 1_000
+# Words that the piece tokenizer merges at a time; its effort grows faster than their length.
+RUN_WORDS = 50
 _WORD = np.uint64(64)
 
 
@@ -104,7 +112,7 @@ def _byte_of() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_tokenizer(path: str):
-    """The encoder and the token bytes by id of a byte-level vocabulary file.
+    """An encoder of words with a space before each, and the token bytes by id, of a byte-level vocabulary file.
 
     Special tokens are left out, so their strings in a text are plain text.
     """
@@ -122,91 +130,154 @@ def byte_tokenizer(path: str):
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, i in ranks.items():
         tokens[i] = token
-    return encoding.encode_ordinary, tokens
+    return lambda words: encoding.encode_ordinary(" " + " ".join(words)), tokens
 
 
 @lru_cache(maxsize=2)
 def piece_tokenizer(path: str):
-    """The encoder and the token bytes by id of a piece model file, which puts a space before a text."""
+    """The same of a piece model file; the model itself puts a space before a text."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    if any(re.search("[^▁]▁", p) for p in pieces):
+        raise ValueError(f"{path} holds pieces with a space after other text")
     tokens = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode() for p in pieces]
-    return lambda text: model.encode(text, num_threads=1), tokens
 
+    def encode(words: list[str]) -> list[int]:
+        runs = [" ".join(words[i:i + RUN_WORDS]) for i in range(0, len(words), RUN_WORDS)]
+        return [i for ids in model.encode(runs, num_threads=1) for i in ids]
+
+    return encode, tokens
+
+
+class Tokenizers:
+    """Both encoders, with the bytes of their tokens and the digits of their ids."""
+
+    def __init__(self, byte_file: str, piece_file: str):
+        self.encoders, self.tokens = zip(byte_tokenizer(byte_file), piece_tokenizer(piece_file))
+        self.sizes = [np.array([len(t) for t in tokens], np.int64) for tokens in self.tokens]
+        names = np.array([str(i).encode() for i in range(max(map(len, self.tokens)))])
+        self.digits = names.view(np.uint8).reshape(len(names), -1)
 
-def _sizes(tokens: list[bytes]) -> np.ndarray:
-    return np.array([len(t) for t in tokens], np.int64)
+    def encode(self, words: list[str]) -> tuple[np.ndarray, ...] | None:
+        """Ids of both sides for a space and each word; None if the tokens do not spell that."""
+        spelt, sides = (" " + " ".join(words)).encode(), []
+        for encode, tokens in zip(self.encoders, self.tokens):
+            ids = encode(words)
+            if b"".join(map(tokens.__getitem__, ids)) != spelt:
+                return None
+            sides.append(np.array(ids, np.int64))
+        return tuple(sides)
 
 
-def _aligned(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Ends of both token sequences in bytes, and the end of every link between them."""
-    a_ends, b_ends = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-    both = np.concatenate([a_ends, b_ends])
-    both.sort(kind="stable")
-    return a_ends, b_ends, both[np.r_[True, both[1:] != both[:-1]]] if both.size else both
+@lru_cache(maxsize=1)
+def _tokenizers(byte_file: str, piece_file: str) -> Tokenizers:
+    return Tokenizers(byte_file, piece_file)
 
 
-def _groups_text(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, names: list[bytes]) -> bytes:
-    """``a1,a2|b1;a3|b2,b3``: ids of both sides, a group for each stretch between common ends.
+def words(text: str) -> list[str]:
+    """``text`` cut before each space that follows other text, without those spaces.
 
-    ``names`` holds every id four times, followed by ``,``, ``|``, ``;`` and nothing.
+    White space in a row stays together, and so does a last space with its word.
     """
-    step = len(names) // 4
-    a_closes, b_closes = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
-    a_group, b_group = np.cumsum(a_closes) - a_closes, np.cumsum(b_closes) - b_closes
-    b_before, a_upto = np.searchsorted(b_group, a_group), np.searchsorted(a_group, b_group, "right")
-    out = np.empty(len(a) + len(b), np.int64)
-    out[np.arange(len(a)) + b_before] = a + step * a_closes
-    out[np.arange(len(b)) + a_upto] = b + 2 * step * b_closes
-    out[-1] += step
-    return b"".join(map(names.__getitem__, out.tolist()))
+    if text[-1:] == " " or re.search(r"\s ", " " + text):
+        return [w[1:] for w in re.split(r"(?s)(?<=\S)(?= .)", " " + text)]
+    return text.split(" ")
 
 
-def encoded(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """Each row's ``doc_id``, token ids ``a`` and ``b`` as packed 4-byte integers, ``n_groups`` and ``groups_sha256``.
+def _decoded(text: bytes | None) -> str:
+    """An empty string also for bytes that are no UTF-8."""
+    try:
+        return (text or b"").decode()
+    except UnicodeDecodeError:
+        return ""
 
-    Texts that are null or empty, and those whose tokens do not spell a space
-    and the text, have no tokens.
+
+class _Words:
+    """Alignment of distinct words, each with a space before it.
+
+    Arrays by word: ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and whether it
+    is ``spelt``; ``groups``: the ids of its groups as text; by link: ``pairs``
+    (``a << 32 | b``) and ``owner``, the number of its word.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (a_encode, a_tokens), (b_encode, b_tokens) = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
-        a_sizes, b_sizes = _sizes(a_tokens), _sizes(b_tokens)
-        ids = [str(i).encode() for i in range(max(len(a_tokens), len(b_tokens)))]
-        names = [i + end for end in (b",", b"|", b";", b"") for i in ids]
-        for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                a, b, groups, digest = [], [], 0, ""
-                if text:
-                    a, b = a_encode(" " + text), b_encode(text)
-                    spelt = (" " + text).encode()
-                    if b"".join(map(a_tokens.__getitem__, a)) != spelt or b"".join(map(b_tokens.__getitem__, b)) != spelt:
-                        a, b = [], []
-                a, b = np.array(a, np.int32), np.array(b, np.int32)
-                if a.size:
-                    a_ends, b_ends, links = _aligned(a, b, a_sizes, b_sizes)
-                    groups = len(a) + len(b) - len(links)
-                    digest = hashlib.sha256(_groups_text(a, b, a_ends, b_ends, names)).hexdigest()
-                rows.append((a.tobytes(), b.tobytes(), groups, digest))
-            a, b, groups, digests = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(a, pa.binary()), pa.array(b, pa.binary()),
-                                              pa.array(groups, pa.int64()), pa.array(digests, pa.string())],
-                                             ["doc_id", "a", "b", "n_groups", "groups_sha256"])
-
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(encode, "doc_id long, a binary, b binary, n_groups long, groups_sha256 string"))
-
-
-def _linked(batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All links of a batch as ``a << 32 | b``, and how many links lie in or before each row."""
-    a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32) for c in ("a", "b"))
-    a_ends, b_ends, links = _aligned(a, b, a_sizes, b_sizes)
-    pairs = a[np.searchsorted(a_ends, links)].astype(np.int64) << 32 | b[np.searchsorted(b_ends, links)]
-    tokens = np.cumsum([len(x) // 4 for x in batch.column("a").to_pylist()])
-    ends = np.r_[0, a_ends][tokens] if len(tokens) else tokens
-    return pairs, np.searchsorted(links, ends, "right")
+
+    def __init__(self, words: list[str], tokenizers: Tokenizers):
+        self.spelt = np.ones(len(words), bool)
+        # A word that ends in white space would join what follows it.
+        closed = [i for i, w in enumerate(words) if not w[-1:].isspace()]
+        waiting = [closed, *([i] for i, w in enumerate(words) if w[-1:].isspace())]
+        order, sides = [], ([], [])
+        while waiting:
+            some = waiting.pop()
+            found = tokenizers.encode([words[i] for i in some]) if some else None
+            if found:
+                order += some
+                for side, ids in zip(sides, found):
+                    side.append(ids)
+            elif len(some) > 1:
+                waiting += [some[:len(some) // 2], some[len(some) // 2:]]
+            elif some:
+                self.spelt[some[0]] = False
+        a, b = (np.concatenate(side) if side else np.empty(0, np.int64) for side in sides)
+        order = np.array(order, np.int64)
+        word_ends = np.cumsum([len(words[i].encode()) + 1 for i in order.tolist()])
+        a_ends, b_ends = np.cumsum(tokenizers.sizes[0][a]), np.cumsum(tokenizers.sizes[1][b])
+        both = np.concatenate([a_ends, b_ends])
+        both.sort(kind="stable")
+        again = np.r_[both[1:] == both[:-1], False] if both.size else np.empty(0, bool)
+        links, common = both[~again], both[again]
+
+        def owners(ends: np.ndarray) -> np.ndarray:
+            return order[np.searchsorted(word_ends, ends)] if ends.size else ends
+
+        self.n_a, self.n_b, self.n_groups, self.n_links = (np.bincount(owners(e), minlength=len(words)) for e in (a_ends, b_ends, common, links))
+        self.owner = owners(links)
+        self.pairs = a[np.searchsorted(a_ends, links)] << 32 | b[np.searchsorted(b_ends, links)]
+        self.groups = [""] * len(words)
+        if links.size:
+            self._write_groups(a, b, np.searchsorted(common, a_ends), np.searchsorted(common, b_ends), order, tokenizers.digits)
+
+    def _write_groups(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, order: np.ndarray, digits: np.ndarray) -> None:
+        """``a1,a2|b1;a3|b2,b3``: all ids as one text in the order of their groups, then cut into words."""
+        a_at = np.arange(len(a)) + np.searchsorted(b_group, a_group)
+        b_at = np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")
+        text = np.zeros((len(a) + len(b), digits.shape[1] + 1), np.uint8)
+        for at, ids, group, end in ((a_at, a, a_group, b"|"), (b_at, b, b_group, b";")):
+            text[at, :-1] = digits[ids]
+            text[at, -1] = np.where(np.r_[group[1:] != group[:-1], True], end[0], b","[0])
+        used = text != 0
+        ends = np.cumsum(used.sum(axis=1))[np.cumsum((self.n_a + self.n_b)[order]) - 1].tolist()
+        whole = text[used].tobytes().decode()
+        for word, start, end in zip(order.tolist(), [0, *ends], ends):
+            self.groups[word] = whole[start:end - 1]
+
+
+class _Texts:
+    """Some texts as numbers of their distinct words; those that hold an unspelt word are empty."""
+
+    def __init__(self, texts: list[bytes | None], tokenizers: Tokenizers):
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        self.cut = [[numbers[w] for w in words(t)] if t else [] for t in map(_decoded, texts)]
+        self.words = _Words(list(numbers), tokenizers)
+        if not self.words.spelt.all():
+            unspelt = set(np.flatnonzero(~self.words.spelt).tolist())
+            self.cut = [[] if unspelt.intersection(c) else c for c in self.cut]
+        self.flat = np.array([w for c in self.cut for w in c], np.int64)
+        self.ends = np.cumsum([len(c) for c in self.cut])
+        self.times = np.bincount(self.flat, minlength=len(numbers))
+
+    def per_text(self, per_word: np.ndarray) -> np.ndarray:
+        """Values of words added up over each text."""
+        sums = np.r_[0, np.cumsum(per_word[self.flat])]
+        return sums[self.ends] - sums[np.r_[0, self.ends[:-1]]]
+
+
+def _texts(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers) -> Iterator[tuple[pa.RecordBatch, _Texts]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS):
+            part = batch.slice(start, TEXTS)
+            yield part, _Texts(part.column("text").to_pylist(), tokenizers)
 
 
 def _sliced(pairs: np.ndarray, slices: int) -> np.ndarray:
@@ -238,69 +309,79 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, slice_pairs: int = S
     common token ends; ``n_links``: pairs of tokens that share bytes;
     ``n_best``: links that are the commonest of their right-hand token, ties
     included; ``count_sum``: the corpus-wide counts of all links, added up;
-    ``groups_sha256``: digest of the groups' ids.  Rows without tokens (see
-    ``encoded``) have zeros and an empty digest.  Repeated rows count each
-    time.  An empty table gives an empty result.
-    """
-    spark = prepare(docs.sparkSession)
-    stored = written(encoded(docs, byte_file, piece_file), "alignment-tokens")
-
-    def sizes() -> tuple[np.ndarray, np.ndarray]:
-        return _sizes(byte_tokenizer(byte_file)[1]), _sizes(piece_tokenizer(piece_file)[1])
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sizes()
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(_linked(batch, *own)[0]), pa.int64())], ["pair"])
+    ``groups_sha256``: digest of ``a1,a2|b1;a3|b2,b3``, the ids of each group.
+    Texts that are null or empty, and those whose tokens do not spell a space
+    and the text, have no tokens: zeros and an empty digest.  Repeated rows
+    count each time.  An empty table gives an empty result.
 
-    pairs = written(stored.select("a", "b").mapInArrow(distinct, "pair long").distinct(), "alignment-pairs")
+    Pairs are counted ``slice_pairs`` at a time, all pairs of a right-hand
+    token together; every slice reads the texts again.
+    """
+    prepare(docs.sparkSession)
+    sums = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's links, added up by pair."""
+        held = np.empty(0, np.int64), np.empty(0, np.int64)
+        for _, own in _texts(batches, _tokenizers(byte_file, piece_file)):
+            pairs = np.concatenate([held[0], own.words.pairs])
+            pairs, place = np.unique(pairs, return_inverse=True)
+            counts = np.zeros(len(pairs), np.int64)
+            np.add.at(counts, place, np.concatenate([held[1], own.times[own.words.owner]]))
+            held = pairs[counts > 0], counts[counts > 0]
+        yield pa.RecordBatch.from_arrays([pa.array(h) for h in held], ["pair", "links"])
+
+    tallies = written(texts.select("text").mapInArrow(tally, "pair long, links long"), "alignment-links")
+    pairs = written(tallies.select("pair").distinct(), "alignment-pairs")
     slices = max(1, -(-pairs.count() // slice_pairs))
 
-    def own_slice(batches: Iterator[pa.RecordBatch], which: int) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_sliced(batch.column(0).to_numpy(), slices) == which))
+    def own_slice(which: int):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(_sliced(batch.column(0).to_numpy(), slices) == which))
+        return keep
 
     def counting(index: PerfectHash):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, counts = sizes(), np.zeros(len(index.keys), np.int64)
+        def vector(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(len(index.keys), np.int64)
             for batch in batches:
-                found = index.find(_linked(batch, *own)[0])
-                counts += np.bincount(found[found >= 0], minlength=len(counts))
+                pairs, links = (c.to_numpy() for c in batch.columns)
+                found = index.find(pairs)
+                np.add.at(counts, found[found >= 0], links[found >= 0])
             parts = [counts[i:i + PART_COUNTS].tobytes() for i in range(0, len(counts), PART_COUNTS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
-        return count
+        return vector
 
-    def looking_up(index: PerfectHash, counts: np.ndarray, best: np.ndarray):
+    def looking_up(index: PerfectHash, counts: np.ndarray, best: np.ndarray, columns: list[str]):
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = sizes()
-            for batch in batches:
-                links, ends = _linked(batch, *own)
-                found = index.find(links)
-                known = found >= 0
-                sums = np.r_[0, np.cumsum(np.where(known, counts[found], 0))]
-                tops = np.r_[0, np.cumsum(known & best[found])]
-                starts = np.r_[0, ends[:-1]] if len(ends) else ends
-                add = {"n_links": ends - starts, "n_best": tops[ends] - tops[starts] + batch.column("n_best").to_numpy(),
-                       "count_sum": sums[ends] - sums[starts] + batch.column("count_sum").to_numpy()}
-                yield pa.RecordBatch.from_arrays([pa.array(add[n], pa.int64()) if n in add else batch.column(n) for n in batch.schema.names],
-                                                 batch.schema.names)
+            for batch, own in _texts(batches, _tokenizers(byte_file, piece_file)):
+                found = index.find(own.words.pairs)
+                word, found = own.words.owner[found >= 0], found[found >= 0]
+                here = {name: np.zeros(len(own.times), np.int64) for name in ("n_best", "count_sum")}
+                np.add.at(here["n_best"], word[best[found]], 1)
+                np.add.at(here["count_sum"], word, counts[found])
+                out = {name: own.per_text(h) + batch.column(name).to_numpy() for name, h in here.items()}
+                out |= {name: own.per_text(getattr(own.words, name)) for name in ("n_a", "n_b", "n_groups", "n_links")}
+                if "groups_sha256" in columns:
+                    out["groups_sha256"] = [hashlib.sha256(";".join([own.words.groups[w] for w in c]).encode()).hexdigest() if c else "" for c in own.cut]
+                yield pa.RecordBatch.from_arrays([pa.array(out[c]) if c in out else batch.column(c) for c in columns], columns)
         return look_up
 
-    zero = F.lit(0).cast("long")
-    result = stored.withColumns({"n_links": zero, "n_best": zero, "count_sum": zero})
     for which in range(slices):
-        if which:
-            result = written(result, "alignment-counted")
-        keys = pairs.mapInArrow(lambda batches, which=which: own_slice(batches, which), "pair long").toArrow()["pair"].to_numpy()
-        if not keys.size:
-            continue
+        keys = pairs.mapInArrow(own_slice(which), "pair long").toArrow()["pair"].to_numpy()
         index = PerfectHash.build(keys)
-        counts = _summed(stored.select("a", "b").mapInArrow(counting(index), "part int, counts binary"))
-        highest = np.zeros(int((keys & 0xFFFFFFFF).max()) + 1, np.int64)
-        np.maximum.at(highest, index.keys & 0xFFFFFFFF, counts)
-        result = result.mapInArrow(looking_up(index, counts, highest[index.keys & 0xFFFFFFFF] == counts), result.schema)
-    return result.select("doc_id", (F.length("a") / 4).cast("long").alias("n_a"), (F.length("b") / 4).cast("long").alias("n_b"),
-                         "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+        counts = _summed(tallies.mapInArrow(counting(index), "part int, counts binary")) if keys.size else np.empty(0, np.int64)
+        right = index.keys & 0xFFFFFFFF
+        highest = np.zeros(int(right.max(initial=0)) + 1, np.int64)
+        np.maximum.at(highest, right, counts)
+        before = texts if which else texts.withColumns({name: F.lit(0).cast("long") for name in ("n_best", "count_sum")})
+        last = which == slices - 1
+        columns = ["doc_id", *sums, "groups_sha256"] if last else ["doc_id", "text", "n_best", "count_sum"]
+        kinds = {"text": "binary", "groups_sha256": "string"}
+        after = before.mapInArrow(looking_up(index, counts, highest[right] == counts, columns), ", ".join(f"{c} {kinds.get(c, 'long')}" for c in columns))
+        texts = after if last else written(after, "alignment-counted")
+    return texts
 
 
 def document_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -130,14 +130,19 @@ def _sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
             .mapInArrow(sketch, "doc_id long, n_shingles long, set_id binary, runs array<long>"))
 
 
-def _full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
+def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``node`` and ``hashes`` of the rows whose ``text`` has the set ``set_id``; repeated documents may have others."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingle_set(t.as_py() or b"", shingle_words).tobytes() for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), pa.array(sets, pa.binary())],
-                                             ["set_id", "hashes"])
+            rows = []
+            for node, set_id, text in zip(*(batch.column(c) for c in ("node", "set_id", "text"))):
+                hashes = shingle_set(text.as_py() or b"", shingle_words).tobytes()
+                if xxhash.xxh3_128_digest(hashes) == set_id.as_py():
+                    rows.append((node.as_py(), hashes))
+            nodes, sets = zip(*rows) if rows else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(sets, pa.binary())], ["node", "hashes"])
 
-    return docs.select(F.col("text").cast("binary")).mapInArrow(full, "set_id binary, hashes binary")
+    return texts.select("node", "set_id", F.col("text").cast("binary")).mapInArrow(full, "node long, hashes binary")
 
 
 def _meetings(sets: DataFrame, block_hashes: int) -> DataFrame:
@@ -203,8 +208,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                    .withColumn("node", F.monotonically_increasing_id()), "minhash-sets")
     meetings = _meetings(sets.where("first_id is not null"), block_hashes)
     needed = written(meetings.select("node").distinct().join(sets.select("node", "set_id", "first_id"), "node"), "minhash-compared")
-    texts = docs.select("doc_id", "text").join(needed.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    full = written(_full_sets(texts, shingle_words).join(needed.select("set_id", "node"), "set_id").select("node", "hashes"), "minhash-full")
+    texts = docs.select("doc_id", "text").join(needed.withColumnRenamed("first_id", "doc_id"), "doc_id")
+    full = written(_full_sets(texts, shingle_words), "minhash-full")
     links = written(_links(meetings.join(full, "node"), percent), "minhash-links")
     linked = sets.select("set_id", "first_id", "node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))

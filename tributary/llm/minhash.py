@@ -208,7 +208,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
                    .withColumn("node", F.monotonically_increasing_id()), "minhash-sets")
     meetings = _meetings(sets.where("first_id is not null"), block_hashes)
     needed = written(meetings.select("node").distinct().join(sets.select("node", "set_id", "first_id"), "node"), "minhash-compared")
-    texts = docs.select("doc_id", "text").join(needed.withColumnRenamed("first_id", "doc_id"), "doc_id")
+    # Texts move once, whatever their number; only those that met another are hashed again.
+    texts = docs.select("doc_id", "text").join(needed.withColumnRenamed("first_id", "doc_id").hint("shuffle_hash"), "doc_id")
     full = written(_full_sets(texts, shingle_words), "minhash-full")
     links = written(_links(meetings.join(full, "node"), percent), "minhash-links")
     linked = sets.select("set_id", "first_id", "node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -82,3 +82,23 @@ def pair_with_next(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_
         out = out.withColumn(c + suffix, F.when(F.col("_in_bucket"), F.col(c + suffix))
                              .otherwise(F.col("_follow")[c]))
     return out.drop("_bucket", "_follow", "_in_bucket")
+
+
+def carry_last(df: DataFrame, group_cols: Sequence[str], at: Column, ties: Sequence[Column], value: Column, name: str,
+               bucket: int = 3_600_000_000) -> DataFrame:
+    """Add ``name``: the latest non-null ``value`` of the row's group up to and including the row.
+
+    Rows are ordered by ``at`` (a whole number, such as microseconds; negate
+    it to look ahead instead) and then by ``ties``.  Windows span one
+    ``bucket`` of ``at``; what earlier buckets end with comes from a table
+    with one row per group and bucket, so one busy group uses many tasks.
+    """
+    keyed = df.withColumns({"_at": at, "_bucket": F.floor(at / F.lit(bucket)), "_value": value})
+    order = [F.col("_at"), *ties]
+    within = Window.partitionBy(*group_cols, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    present = F.col("_value").isNotNull()
+    ends = (keyed.groupBy(*group_cols, "_bucket").agg(F.max_by("_value", F.when(present, F.struct(*order))).alias("_end"))
+            .select(*group_cols, "_bucket", F.last("_end", True).over(earlier).alias("_before")))
+    return (keyed.withColumn("_here", F.last("_value", True).over(within)).join(ends, [*group_cols, "_bucket"], "left")
+            .withColumn(name, F.coalesce("_here", "_before")).select(*df.columns, name))

@@ -1,6 +1,7 @@
 """Jobs that keep their results notice when a table they read has changed."""
 
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -54,3 +55,40 @@ def test_drift_resolve(spark, put):
     assert found() == {1: True, 2: False}
     put("drift_findings", FINDINGS, (1, "api"), (2, "api"))
     assert found() == {1: True, 2: True}
+
+
+CONTRACT = "source_type string, field_name string, expected_type string"
+RUNS = ("run_id string, source_type string, status string, started_at timestamp, completed_at timestamp, duration_seconds double, "
+        "records_extracted long, records_transformed long, records_loaded long, records_skipped long, records_failed long, "
+        "error_message string, error_traceback string, checkpoint_data string, run_metadata string")
+
+
+def test_drift_log(spark, put):
+    put("drift_findings", FINDINGS, (1, "api"))
+    put("expected_fields", CONTRACT, ("api", "title", "str"))
+    folder = put("raw_payloads", RAW, (1, "api", "k", '{"title":1.5}'))
+    kinds = lambda: sorted(r.drift_type for r in drift.drift_log(spark, folder).collect())
+    assert kinds() == []
+    put("expected_fields", CONTRACT, ("api", "title", "list"))
+    assert kinds() == ["type_change"] == kinds()
+    put("raw_payloads", RAW, (1, "api", "k", '{"title":1.5,"zzz":1}'))
+    assert kinds() == ["new_field", "type_change"]
+
+
+def test_csv_load(spark, put):
+    """Every table that the load starts from, changed one after the other."""
+    put("drift_findings", FINDINGS)
+    put("expected_fields", CONTRACT, ("csv", "title", "str"))
+    put("checkpoint_state", MARKS)
+    put("run_history", RUNS)
+    put("unified_records", UNIFIED)
+    put("raw_payloads", RAW, (1, "csv", "f.csv:1", '{"title":"old"}'))
+    now = datetime(2024, 1, 2)
+    folder = put("csv_files", "file_id long, source_name string, file_name string, landed_at timestamp, size_bytes long, content binary",
+                 (1, "s", "f.csv", now, 10, b"title\nnew\nsecond\n"))
+    actions = lambda: {r.source_key: r.action for r in loads.csv_load(spark, folder).collect()}
+    assert actions() == {"f.csv:1": "update", "f.csv:2": "insert"} == actions()
+    put("raw_payloads", RAW, (1, "csv", "f.csv:1", '{"title":"new"}'))
+    assert actions() == {"f.csv:1": "unchanged", "f.csv:2": "insert"}
+    put("raw_payloads", RAW)
+    assert actions() == {"f.csv:1": "insert", "f.csv:2": "insert"}

@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,25 @@ def store_for(spark: SparkSession, tables_dir: str, scope: str) -> Store:
     return Store(spark, f"{shared_dir(spark)}/tributary_store/{key}/{scope}")
 
 
+SEED_TABLES = ("raw_payloads", "unified_records", "drift_findings", "expected_fields", "checkpoint_state", "run_history")
+
+
+def load_store(spark: SparkSession, tables_dir: str, scope: str) -> Store:
+    """The store of a load, which starts from the tables that ``SEED_TABLES`` names.
+
+    Any change in those tables starts a new store from them; a table that
+    cannot be read counts as its absence.
+    """
+    def digest(name: str) -> str:
+        try:
+            return content_name(name, spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+        except AnalysisException:
+            return name
+
+    seeds = hashlib.sha1("/".join(map(digest, SEED_TABLES)).encode()).hexdigest()[:12]
+    return store_for(spark, tables_dir, f"{scope}-{seeds}")
+
+
 # What tells one landing of a table from another.
 LANDING_COLUMNS = {
     "csv_files": ("file_id", "landed_at"), "coin_lists": ("poll_id", "landed_at"),

@@ -196,7 +196,7 @@ def raw_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the ticker batch into the raw store and return the merged store."""
     store = store_for(spark, tables_dir, "raw_upsert")
     raw = _read(spark, tables_dir, "raw_payloads")
-    return run_once(store, "raw_payloads", run_name(spark, tables_dir, "raw_upsert", "ticker_responses", "raw_payloads"),
+    return run_once(store, "raw_payloads", content_name("raw_upsert", raw, _read(spark, tables_dir, "ticker_responses")),
                     lambda: mg.merge_raw(raw, ticker_batch(spark, tables_dir)))
 
 

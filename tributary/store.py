@@ -63,6 +63,14 @@ class Store:
             return seed
         return self.spark.read.parquet(self.path(table, run))
 
+    def history(self, table: str, seed: DataFrame) -> DataFrame:
+        """``seed`` and all that any run added to ``table``, for logs that only grow.
+
+        Each run commits its own rows alone, so old ones are never copied.
+        """
+        runs = [self.path(table, run) for run, _ in self._entries(table)]
+        return seed.unionByName(self.spark.read.parquet(*runs).select(*seed.columns)) if runs else seed
+
     def version(self, table: str, run_id: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table, run_id))
 

@@ -56,3 +56,10 @@ def test_whole_numbers_beyond_64_bits_are_int(spark):
              "4": "int", "1e20": "float", "99999999999999999999.5": "float"}
     df = spark.createDataFrame([(c,) for c in cases], "v string").select("v", F.try_parse_json("v").alias("p"))
     assert dict(df.select("v", variant_kind(F.col("p"))).collect()) == cases
+
+
+def test_large_numbers_keep_the_type_they_are_written_with(spark):
+    payload = '{"a":250000000000000000000.0,"b":%s,"c":12345678901234567890,"d":1e30,"e":-9223372036854775809,"f":"12345678901234567890","g":3,"h":0.5}' % ("1" * 40)
+    raw = spark.createDataFrame([(1, "api", payload)], "raw_id long, raw_table string, raw_payload string")
+    assert {r.field: r.type for r in dr.field_types(raw).collect()} == {
+        "a": "float", "b": "int", "c": "int", "d": "float", "e": "int", "f": "str", "g": "int", "h": "float"}

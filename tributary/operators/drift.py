@@ -41,10 +41,14 @@ def payload_fields(raw: DataFrame) -> DataFrame:
     (JSON text, strings unquoted, first 200 characters, NULL if not truthy),
     is_meta (name starts with '_').
     """
+    # Parsed numbers beyond 64 bits no longer tell whether they were written whole.
+    texts = F.when(F.col("raw_payload").rlike(r"\d{19}"), F.from_json("raw_payload", "map<string,string>"))
     parsed = raw.select("raw_id", F.col("raw_table").alias("source_type"),
-                        parse_object_map(F.col("raw_payload")).alias("_m"))
-    exploded = parsed.select("raw_id", "source_type", F.explode("_m").alias("field", "_v"))
+                        parse_object_map(F.col("raw_payload")).alias("_m"), texts.alias("_texts"))
+    exploded = parsed.select("raw_id", "source_type", F.explode("_m").alias("field", "_v"), "_texts")
+    text = F.try_element_at("_texts", F.col("field"))
     kind = variant_kind(F.col("_v"))
+    kind = F.when(kind.isin("int", "float") & text.isNotNull(), F.when(text.rlike(r"^-?\d+$"), "int").otherwise("float")).otherwise(kind)
     typed = exploded.withColumn("type", kind)
     sample = F.when(variant_truthy(F.col("_v"), F.col("type")),
                     F.substring(variant_text(F.col("_v"), F.col("type")), 1, SAMPLE_LIMIT))

@@ -135,7 +135,9 @@ def good_documents(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLAS
     """The rows of ``docs`` that the classifier does not reject."""
     model = fit_quality(docs, labels, per_class)
     scored = with_statistics(docs.select(F.struct(*docs.columns).alias("_row"), "text"))
-    return scored.where(model.score(F.col("statistics")) >= 0.5).select("_row.*")
+    # A filter on a generated column is not pushed down, where it would compute the statistics once a condition.
+    good = F.explode(F.array(model.score(F.col("statistics")) >= 0.5)).alias("_good")
+    return scored.select("_row", good).where("_good").select("_row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

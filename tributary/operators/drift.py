@@ -1,27 +1,22 @@
 """Schema drift: field typing, name matching and the four drift kinds.
 
-Work is split by what it depends on:
-
-* renamed / new decisions depend only on (source, field name), so they are
-  computed once per distinct name;
-* missing fields depend on the set of names a payload has, so they are
-  computed once per distinct (source, shape) and joined back;
-* type changes depend on each value and are an equi-join of the exploded
-  fields to the contract.
-
-The similarity UDF therefore sees distinct name pairs only.
+Payloads are parsed once.  Findings depend only on a payload's source and on
+the names and types of its fields, so they are decided once for every
+distinct shape and then looked up.  The similarity UDF sees distinct name
+pairs only.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.jsontext import parse_object_map, variant_kind, variant_text, variant_truthy
 from tributary.functions.ordering import with_new_ids, with_position
 from tributary.functions.similarity import name_similarity
+from tributary.session import materialized
 
 THRESHOLD = 0.8
 SAMPLE_LIMIT = 200
@@ -34,30 +29,40 @@ DRIFT_COLUMNS = ("id", "source_type", "detected_at", "field_name", "expected_typ
 
 
 # ------------------------------------------------------------------ typing
-def payload_fields(raw: DataFrame) -> DataFrame:
+def _kind(value: Column, text: Column) -> Column:
+    """``variant_kind``; numbers too large to be held as written go by their ``text``, null for others."""
+    kind = variant_kind(value)
+    whole = F.when(text.rlike(r"^-?\d+$"), "int").otherwise("float")
+    return F.when(kind.isin("int", "float") & text.isNotNull(), whole).otherwise(kind)
+
+
+def payload_fields(raw: DataFrame, meta: bool = True) -> DataFrame:
     """One row per (raw_id, top-level field) with its runtime type.
 
-    Columns: raw_id, source_type (the raw table), field, type, sample
-    (JSON text, strings unquoted, first 200 characters, NULL if not truthy),
-    is_meta (name starts with '_').
+    Columns: raw_id, source_type (the raw table), shape_id, position, field,
+    type and sample (JSON text, strings unquoted, first 200 characters, NULL
+    if not truthy).  ``shape_id`` is one for all payloads of a source with the
+    same names and types.  Names that start with '_' are left out unless
+    ``meta``.  A payload without fields has one row with a NULL field.
     """
+    fields = parse_object_map(F.col("raw_payload"))
+    kept = fields if meta else F.map_filter(fields, lambda k, v: ~k.startswith("_"))
     # Parsed numbers beyond 64 bits no longer tell whether they were written whole.
     texts = F.when(F.col("raw_payload").rlike(r"\d{19}"), F.from_json("raw_payload", "map<string,string>"))
-    parsed = raw.select("raw_id", F.col("raw_table").alias("source_type"),
-                        parse_object_map(F.col("raw_payload")).alias("_m"), texts.alias("_texts"))
-    exploded = parsed.select("raw_id", "source_type", F.explode("_m").alias("field", "_v"), "_texts")
-    text = F.try_element_at("_texts", F.col("field"))
-    kind = variant_kind(F.col("_v"))
-    kind = F.when(kind.isin("int", "float") & text.isNotNull(), F.when(text.rlike(r"^-?\d+$"), "int").otherwise("float")).otherwise(kind)
-    typed = exploded.withColumn("type", kind)
-    sample = F.when(variant_truthy(F.col("_v"), F.col("type")),
-                    F.substring(variant_text(F.col("_v"), F.col("type")), 1, SAMPLE_LIMIT))
-    return typed.select("raw_id", "source_type", "field", "type", sample.alias("sample"),
-                        F.col("field").startswith("_").alias("is_meta"))
+    parsed = raw.select("raw_id", F.col("raw_table").alias("source_type"), F.inline(F.array(F.struct(kept.alias("_m"), texts.alias("_texts")))))
+    typed = F.transform(F.map_entries("_m"), lambda e: F.struct(
+        e["key"].alias("field"), _kind(e["value"], F.try_element_at("_texts", e["key"])).alias("type"), e["value"].alias("_v")))
+    shaped = parsed.where("_m is not null").select("raw_id", "source_type", F.inline(F.array(F.struct(typed.alias("_fields")))))
+    shape = F.sort_array(F.transform("_fields", lambda f: F.struct(f["field"].alias("field"), f["type"].alias("type"))))
+    shaped = shaped.withColumn("shape_id", F.sha2(F.to_json(F.struct("source_type", shape.alias("shape"))), 256))
+    rows = shaped.select("raw_id", "source_type", "shape_id", F.posexplode_outer("_fields").alias("position", "_f")).select(
+        "raw_id", "source_type", "shape_id", "position", "_f.*")
+    sample = F.when(variant_truthy(F.col("_v"), F.col("type")), F.substring(variant_text(F.col("_v"), F.col("type")), 1, SAMPLE_LIMIT))
+    return rows.select("raw_id", "source_type", "shape_id", "position", "field", "type", sample.alias("sample"))
 
 
 def field_types(raw: DataFrame) -> DataFrame:
-    return payload_fields(raw).select("raw_id", "field", "type")
+    return payload_fields(raw).where("field is not null").select("raw_id", "field", "type")
 
 
 # ---------------------------------------------------------------- contract
@@ -91,7 +96,7 @@ def name_scores(names: DataFrame, contract: DataFrame) -> DataFrame:
 
 
 def field_match(raw: DataFrame, expected: DataFrame) -> DataFrame:
-    names = payload_fields(raw).select("source_type", F.col("field").alias("name"))
+    names = payload_fields(raw).where("field is not null").select("source_type", F.col("field").alias("name"))
     return name_scores(names, expected_contract(expected)).select("source_type", "name", "candidate", "score")
 
 
@@ -112,63 +117,59 @@ def _compatible(expected_type, actual_type):
     return cond
 
 
+def _shape_findings(shapes: DataFrame, contract: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """What drifts in each shape: findings on fields that it has, and on fields that it lacks.
+
+    ``shapes`` has a row for every field of every distinct shape.
+    """
+    fields = shapes.where("field is not null")
+    scores = name_scores(fields.select("source_type", F.col("field").alias("name")), contract)
+    known = contract.withColumnRenamed("field_name", "field")
+
+    # Fields outside the contract: renamed if one of its names is close enough, else new.
+    best = _best(scores, ["source_type", "name"], "score", "candidate", ["expected_type"]).withColumnRenamed("name", "field")
+    score = F.coalesce("best_score", F.lit(0.0))
+    renamed = score >= threshold
+    unexpected = fields.join(known, ["source_type", "field"], "left_anti").join(best, ["source_type", "field"], "left").select(
+        "shape_id", "field", F.when(renamed, "renamed_field").otherwise("new_field").alias("drift_type"),
+        F.when(renamed, F.col("expected_type")).alias("expected_type"),
+        F.when(renamed, score).otherwise(1.0 - score).alias("confidence_score"), F.when(renamed, F.col("best")).alias("matched_field"))
+    changed = fields.join(known, ["source_type", "field"]).where(
+        ~_compatible(F.col("expected_type"), F.col("type")) | (F.col("type") == "null")).select(
+        "shape_id", "field", F.lit("type_change"), "expected_type", F.lit(1.0), F.lit(None).cast("string"))
+
+    # Fields of the contract that are absent, unless a field of the shape is close enough.
+    absent = (shapes.select("shape_id", "source_type").distinct().join(known, "source_type")
+              .join(fields.select("shape_id", "field"), ["shape_id", "field"], "left_anti"))
+    close = scores.select("source_type", F.col("name"), F.col("candidate").alias("field"), "score_rev")
+    nearest = (fields.withColumnRenamed("field", "name").join(close, ["source_type", "name"])
+               .groupBy("shape_id", "field").agg(F.max("score_rev").alias("best_score")))
+    best_score = F.coalesce("best_score", F.lit(0.0))
+    missing = absent.join(nearest, ["shape_id", "field"], "left").where(best_score < threshold).select(
+        "shape_id", "field", F.lit("missing_field").alias("drift_type"), "expected_type", (1.0 - best_score).alias("confidence_score"),
+        F.lit(None).cast("string").alias("matched_field"))
+    return unexpected.union(changed), missing
+
+
 def drift_report(raw: DataFrame, expected: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """All drift findings per payload.
 
     Columns: raw_id, source_type, field_name, drift_type, expected_type,
     actual_type, confidence_score, sample_value, matched_field.
-    """
-    contract = expected_contract(expected)
-    fields = payload_fields(raw).where(~F.col("is_meta"))
-    scores = name_scores(fields.select("source_type", F.col("field").alias("name")), contract)
 
-    # Renamed and new fields: decided per distinct (source, name).
-    known = contract.select("source_type", F.col("field_name").alias("field"), "expected_type")
-    unexpected = fields.join(known, ["source_type", "field"], "left_anti")
-    best_fwd = _best(scores, ["source_type", "name"], "score", "candidate", ["expected_type"])
-    per_name = unexpected.join(best_fwd.withColumnRenamed("name", "field"), ["source_type", "field"], "left")
-    score = F.coalesce(F.col("best_score"), F.lit(0.0))
-    renamed = score >= F.lit(threshold)
-    unexpected_rows = per_name.select(
-        "raw_id", "source_type", F.col("field").alias("field_name"),
-        F.when(renamed, F.lit("renamed_field")).otherwise(F.lit("new_field")).alias("drift_type"),
-        F.when(renamed, F.col("expected_type")).alias("expected_type"),
-        F.col("type").alias("actual_type"),
-        F.when(renamed, score).otherwise(F.lit(1.0) - score).alias("confidence_score"),
-        F.col("sample").alias("sample_value"),
-        F.when(renamed, F.col("best")).alias("matched_field"))
-
-    # Type changes: present and expected fields.
-    both = fields.join(known, ["source_type", "field"])
-    changed = both.where(~_compatible(F.col("expected_type"), F.col("type")) | (F.col("type") == "null"))
-    change_rows = changed.select(
-        "raw_id", "source_type", F.col("field").alias("field_name"), F.lit("type_change").alias("drift_type"),
-        "expected_type", F.col("type").alias("actual_type"), F.lit(1.0).alias("confidence_score"),
-        F.col("sample").alias("sample_value"), F.lit(None).cast("string").alias("matched_field"))
-
-    # Missing fields: decided once per distinct (source, shape).
-    shaped = raw.select("raw_id", F.col("raw_table").alias("source_type"),
-                        F.array_sort(F.filter(F.map_keys(parse_object_map(F.col("raw_payload"))),
-                                              lambda k: ~k.startswith("_"))).alias("shape"))
-    shaped = shaped.where(F.col("shape").isNotNull()).withColumn("shape_key", F.xxhash64(F.col("shape")))
-    shapes = shaped.select("source_type", "shape_key", "shape").dropDuplicates(["source_type", "shape_key"])
-    shape_fields = shapes.select("source_type", "shape_key", F.explode("shape").alias("name"))
-    absent = (shapes.join(contract, "source_type")
-              .where(~F.array_contains(F.col("shape"), F.col("field_name")))
-              .select("source_type", "shape_key", "field_name", "expected_type"))
-    cand = (absent.join(shape_fields, ["source_type", "shape_key"], "left")
-            .join(scores.select("source_type", "name", F.col("candidate").alias("field_name"), "score_rev"),
-                  ["source_type", "name", "field_name"], "left"))
-    best_rev = cand.groupBy("source_type", "shape_key", "field_name", "expected_type").agg(
-        F.coalesce(F.max("score_rev"), F.lit(0.0)).alias("best_score"))
-    missing_shapes = best_rev.where(F.col("best_score") < F.lit(threshold))
-    missing_rows = shaped.join(missing_shapes, ["source_type", "shape_key"]).select(
-        "raw_id", "source_type", "field_name", F.lit("missing_field").alias("drift_type"), "expected_type",
-        F.lit(None).cast("string").alias("actual_type"),
-        (F.lit(1.0) - F.col("best_score")).alias("confidence_score"),
-        F.lit(None).cast("string").alias("sample_value"), F.lit(None).cast("string").alias("matched_field"))
-
-    return unexpected_rows.unionByName(change_rows).unionByName(missing_rows)
+    Every payload is parsed once, into its fields with types and samples.
+    What drifts depends only on the source, the field names and the types, so
+    it is decided once for each such shape and looked up for every payload.
+    """
+    rows = materialized(payload_fields(raw, meta=False), "payload-fields")
+    shapes = materialized(rows.select("shape_id", "source_type", "field", "type").distinct(), "payload-shapes")
+    present, missing = _shape_findings(shapes, expected_contract(expected), threshold)
+    columns = ("raw_id", "source_type", F.col("field").alias("field_name"), "drift_type", "expected_type")
+    none = F.lit(None).cast("string")
+    return rows.join(present, ["shape_id", "field"]).select(
+        *columns, F.col("type").alias("actual_type"), "confidence_score", F.col("sample").alias("sample_value"), "matched_field").union(
+        rows.where("coalesce(position, 0) = 0").drop("field").join(missing, "shape_id").select(
+            *columns, none, "confidence_score", none, "matched_field"))
 
 
 REPORT_COLUMNS = ("raw_id", "field_name", "drift_type", "expected_type", "actual_type",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution (runtime
 # coalescing, skew-join splitting and size-checked broadcast conversion).
@@ -47,5 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so several readers share one computation."""
+    path = f"{shared_dir(df.sparkSession)}/tributary_scratch/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

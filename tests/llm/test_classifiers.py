@@ -72,3 +72,13 @@ def test_statistics_of_a_text(spark):
     got = quality.with_statistics(docs).first().statistics
     assert got == pytest.approx([np.log2(5), 13 / 5, 2 / 13, 1 / 13, 1 / 13, 1 / 5, 1 / 5])
     assert held_out(5, 0) is not None
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 20])
+def test_pieces_keep_every_ngram(monkeypatch, size):
+    """Cuts that would fall inside words, also inside one longer than a piece."""
+    text = "some words, andaveryveryverylongone \U0001d4d0\U0001d4d1 café 12ab  end"
+    grams = lambda: sorted(x for found in toxicity.ngrams(text) for x in found.tolist())
+    whole = grams()
+    monkeypatch.setattr(toxicity, "PIECE", size)
+    assert grams() == whole

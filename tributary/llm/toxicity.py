@@ -27,15 +27,34 @@ BATCH = 64
 # Embeddings shrink by so much at each step; those that earn nothing vanish.
 SHRINK = 0.05
 FOLDS, HELD_OUT = 5, 0
-# A long text is read in pieces of so many characters; their sums add up.
+# A long text is read in pieces of about so many characters, cut between words; their sums add up.
 PIECE = 1 << 20
 _IN_WORD = np.array([chr(c).isalnum() for c in range(1 << 16)])
 
 
+def _in_word(character: str) -> bool:
+    return character > "\uffff" or character.isalnum()
+
+
+def _pieces(text: str) -> Iterator[str]:
+    """``text`` in pieces; a word longer than a piece stays whole."""
+    start = 0
+    while start < len(text):
+        end = start + PIECE
+        while start < end < len(text) and _in_word(text[end - 1]) and _in_word(text[end]):
+            end -= 1
+        if end == start:
+            end += PIECE
+            while end < len(text) and _in_word(text[end]):
+                end += 1
+        yield text[start:end]
+        start = end
+
+
 def ngrams(text: str) -> Iterator[np.ndarray]:
     """Bucket numbers of the n-grams of all words, word edges included, piece by piece."""
-    for start in range(0, len(text), PIECE):
-        piece = f" {text[start:start + PIECE].lower()} "
+    for part in _pieces(text):
+        piece = f" {part.lower()} "
         codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32).copy()
         word = _IN_WORD[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
         codes[~word] = 0

@@ -45,10 +45,14 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             .drop("_pos_part", "_pos_local", "_pos_offset"))
 
 
+def next_id(current: DataFrame, id_col: str) -> Column:
+    """Distinct ids above all of ``current``, in no order and without a shuffle."""
+    return F.monotonically_increasing_id() + F.lit((current.agg(F.max(id_col)).first()[0] or 0) + 1)
+
+
 def with_new_ids(rows: DataFrame, current: DataFrame, id_col: str) -> DataFrame:
-    """Give ``rows`` distinct ids above all of ``current``, in no order and without a shuffle."""
-    last = current.agg(F.max(id_col)).first()[0] or 0
-    return rows.withColumn(id_col, F.monotonically_increasing_id() + F.lit(last + 1))
+    """Give ``rows`` distinct ids above all of ``current``."""
+    return rows.withColumn(id_col, next_id(current, id_col))
 
 
 def pair_with_next(df: DataFrame, group_cols: Sequence[str], time_col: str, tie_col: str,

@@ -1,153 +1,172 @@
 """Keeping the unified store current from landed files with Structured Streaming.
 
 Each landed table (CSV files, coin lists, ticker responses, market pages,
-feed documents) is a Parquet file stream.  Every micro-batch:
-
-1. stores its landed rows under ``landed/<table>/batch=<id>`` (a replayed
-   batch overwrites its own folder);
-2. derives record versions for the keys it touches -- ticker responses
-   are paired with all coin lists landed so far and coin lists with all
-   tickers landed so far, and a market poll is re-scanned over all of its
-   landed pages -- using the same builders as the batch loads;
-3. merges them into the ``versions`` table, where a version replaces the
-   stored one only if its fetch time (then id) is later, so arrival order
-   never changes the result and no watermark drops late rows.
-
-Commits are logged per (table, batch id), so a stream stopped at any point
-and restarted from its checkpoint replays without duplicates.  Micro-batch
-bodies are serialised with a lock so a pair split across two streams is
-always seen by the second batch.
+feed documents) is a Parquet file stream.  Every micro-batch runs the
+incremental load on the records that it touches: it normalises them with the
+builders of the batch loads, gates them against the raw store, and writes
+record versions, drift findings and, last, its row in the run ledger, each
+below its own folder ``stream=<table>/batch=<id>``.  A batch that is replayed
+overwrites its folders, and readers see only batches in the ledger, so
+stopping at any point loses and doubles nothing.
+
+Which version of a record counts is decided when the store is read: the one
+fetched last, whatever order versions arrived in.  So micro-batches neither
+rewrite nor wait for one another, and no watermark drops late rows.  Records
+that need two landed tables, or several pages, are built from all that has
+landed; whichever part is streamed last finds the others.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tributary.operators import drift as dr
 from tributary.operators import merge as mg
+from tributary.operators.loading import decide_actions
 from tributary.plans import loads as ld
-from tributary.store import Store
+from tributary.plans.common import content_name, run_name, store_for
+from tributary.session import prepare
+from tributary.sources.tables import PAYLOAD_KEYS, read_table, spread
+
+# The source type, fetch time and landing id of the records of each landed table.
+LANDED = {
+    "csv_files": ("csv", "landed_at", "file_id"),
+    "coin_lists": ("api", "fetched_at", "response_id"),
+    "ticker_responses": ("api", "fetched_at", "response_id"),
+    "market_pages": ("rss", "fetched_at", "page_response_id"),
+    "feed_docs": ("rss", "fetched_at", "fetch_id"),
+}
+TABLES = {
+    "versions": "source_type string, source_name string, source_key string, source_file string, version_at timestamp, "
+                "version_id long, position long, action string, reason string, payload string, " + ", ".join(
+                    f"{c} {dict(tags='array<string>', published_at='timestamp').get(c, 'string')}" for c in ld.CONTENT),
+    "drift_findings": "source_type string, source_key string, field_name string, drift_type string, expected_type string, "
+                      "actual_type string, confidence_score double, sample_value string",
+    "run_history": "status string, records_extracted long, records_loaded long, records_skipped long, records_failed long",
+}
+
+
+@dataclass(frozen=True)
+class IngestLog:
+    """The tables of one stream deployment, below a folder that the cluster shares."""
+
+    spark: SparkSession
+    root: str
+
+    def write(self, table: str, stream: str, batch_id: int, rows: DataFrame) -> DataFrame:
+        path = f"{self.root}/{table}/stream={stream}/batch={batch_id}"
+        rows.select(*(f.split(" ")[0] for f in TABLES[table].split(", "))).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(TABLES[table]).parquet(path)
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of finished micro-batches, with their ``stream`` and ``batch``."""
+        def all_rows(name: str) -> DataFrame:
+            schema = f"{TABLES[name]}, stream string, batch long"
+            try:
+                return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+            except AnalysisException:  # no batch yet
+                return self.spark.createDataFrame([], schema)
+
+        runs = all_rows("run_history")
+        return runs if table == "run_history" else all_rows(table).join(runs.select("stream", "batch"), ["stream", "batch"], "left_semi")
+
+    def rejects(self) -> DataFrame:
+        """Every refused version, with its reason and payload."""
+        return self.read("versions").where("action = 'rejected'").select("source_key", "source_name", "reason", "payload", "stream", "batch")
+
+
+def touched_records(table: str, rows: DataFrame, landing: dict[str, str], checkpoints: DataFrame) -> DataFrame:
+    """The normalised records that ``rows``, new in a landed table, add or change."""
+    def landed(name: str) -> DataFrame:
+        return rows.sparkSession.read.parquet(landing[name])
+
+    def same_polls(name: str) -> DataFrame:
+        return landed(name).join(rows.select("poll_id").distinct(), "poll_id", "left_semi")
 
-VERSION_COLUMNS = ["source_type", "source_key", "version_at", "version_id", "rejected", "title", "description",
-                   "content", "author", "category", "tags", "url", "published_at", "extra_data"]
-LANDED_TABLES = ("csv_files", "coin_lists", "ticker_responses", "market_pages", "feed_docs")
-
-_lock = threading.Lock()
-
-
-class StreamState:
-    """Landed rows and merged versions of one stream deployment."""
-
-    def __init__(self, spark: SparkSession, root: str, checkpoints: DataFrame):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.store = Store(spark, self.root)
-        self.checkpoints = checkpoints
-
-    def landed_path(self, table: str) -> str:
-        return f"{self.root}/landed/{table}"
-
-    def landed(self, table: str, schema) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.landed_path(table))
-        except Exception:  # nothing landed yet
-            return self.spark.createDataFrame([], schema)
-
-    def versions(self) -> DataFrame | None:
-        return self.store.current("versions")
-
-
-def _versions_from_batch(batch: DataFrame, source_type: str, at: str, vid: str) -> DataFrame:
-    return batch.select(F.lit(source_type).alias("source_type"), "source_key", F.col(at).alias("version_at"),
-                        F.col(vid).cast("long").alias("version_id"), "rejected", *ld.CONTENT)
-
-
-def derive_versions(state: StreamState, table: str, rows: DataFrame, schemas: dict) -> DataFrame:
-    """Record versions touched by one micro-batch of ``table``."""
     if table == "csv_files":
-        batch = ld.csv_batch(rows)
-        return _versions_from_batch(batch, "csv", "landed_at", "file_id")
+        return ld.csv_batch(rows)
     if table == "ticker_responses":
-        coins = state.landed("coin_lists", schemas["coin_lists"])
-        return _versions_from_batch(ld.ticker_batch(coins, rows), "api", "fetched_at", "response_id")
+        return ld.ticker_batch(same_polls("coin_lists"), rows)
     if table == "coin_lists":
-        tickers = state.landed("ticker_responses", schemas["ticker_responses"])
-        tickers = tickers.join(rows.select("poll_id").distinct(), "poll_id", "left_semi")
-        return _versions_from_batch(ld.ticker_batch(rows, tickers), "api", "fetched_at", "response_id")
+        return ld.ticker_batch(same_polls("coin_lists"), same_polls("ticker_responses"))
     if table == "market_pages":
-        pages = state.landed("market_pages", schemas["market_pages"])
-        pages = pages.join(rows.select("poll_id").distinct(), "poll_id", "left_semi")
-        return _versions_from_batch(ld.market_batch(pages), "rss", "fetched_at", "page_response_id")
-    if table == "feed_docs":
-        return _versions_from_batch(ld.feed_batch(rows, state.checkpoints), "rss", "fetched_at", "fetch_id")
-    raise ValueError(f"unknown landed table {table!r}")
-
-
-def process_batch(state: StreamState, table: str, schemas: dict) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch body for one landed table."""
-
-    def run(rows: DataFrame, batch_id: int) -> None:
-        tag = f"{table}-{batch_id}"
-        with _lock:
-            if state.store.committed("versions", tag):
-                return
-            rows.write.mode("overwrite").parquet(f"{state.landed_path(table)}/batch={batch_id}")
-            landed = state.spark.read.parquet(f"{state.landed_path(table)}/batch={batch_id}")
-            new = derive_versions(state, table, landed, schemas)
-            current = state.versions()
-            merged = new if current is None else current.select(*VERSION_COLUMNS).unionByName(new)
-            latest = mg.latest_per_key(merged.select(*VERSION_COLUMNS), ["source_type", "source_key"],
-                                       ["version_at", "version_id"])
-            state.store.commit("versions", latest.select(*VERSION_COLUMNS), tag)
-
-    return run
-
-
-def start(spark: SparkSession, landing: dict[str, str], schemas: dict, state_root: str,
-          checkpoints: DataFrame, available_now: bool = True,
-          max_files_per_trigger: int = 1) -> list[StreamingQuery]:
-    """Start one file stream per landed table; returns the running queries.
-
-    ``landing`` maps table name to its landing folder; ``schemas`` gives
-    each table's schema (file streams need one up front).
-    """
-    state = StreamState(spark, state_root, checkpoints)
-    queries = []
-    for table, path in landing.items():
-        stream = (spark.readStream.schema(schemas[table]).option("maxFilesPerTrigger", max_files_per_trigger)
-                  .parquet(path))
-        writer = (stream.writeStream.foreachBatch(process_batch(state, table, schemas))
-                  .option("checkpointLocation", f"{state.root}/_stream_checkpoints/{table}")
-                  .queryName(f"ingest_{table}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
-        queries.append(writer.start())
-    return queries
-
-
-def unified_state(state_root: str, spark: SparkSession, unified: DataFrame, raw: DataFrame) -> DataFrame:
-    """The unified store after the stream: the latest accepted version of
-    every touched key, and every untouched stored record unchanged.
-
-    Stored records are keyed by their raw record's natural key.
+        return ld.market_batch(same_polls("market_pages"))
+    return ld.feed_batch(rows, checkpoints)
+
+
+def record(log: IngestLog, table: str, rows: DataFrame, batch_id: int, landing: dict[str, str], raw: DataFrame,
+           expected: DataFrame, checkpoints: DataFrame) -> None:
+    """Load one micro-batch of ``table`` and write all that follows from it."""
+    source_type, at, landing_id = LANDED[table]
+    rows = spread(rows, PAYLOAD_KEYS[table])
+    batch = touched_records(table, rows, landing, checkpoints).withColumn("source_type", F.lit(source_type))
+    none = F.lit(None)
+    batch = batch.withColumns({"version_at": F.col(at), "version_id": F.col(landing_id).cast("long"),
+                               **{c: none.cast(t) for c, t in (("source_file", "string"), ("position", "long")) if c not in batch.columns}})
+    columns = [f.split(" ")[0] for f in TABLES["versions"].split(", ")]
+    versions = decide_actions(batch, raw, source_type).select(*columns)
+    if table == "csv_files":  # one row without a key for each landing, as it may hold no record
+        versions = versions.unionByName(rows.select(
+            F.lit(source_type).alias("source_type"), F.col("file_name").alias("source_file"), F.col("landed_at").alias("version_at"),
+            F.col("file_id").cast("long").alias("version_id")), allowMissingColumns=True)
+    written = log.write("versions", table, batch_id, versions).where("source_key is not null")
+    payloads = written.where("action <> 'unchanged'").select(
+        F.col("source_key").alias("raw_id"), F.col("source_type").alias("raw_table"), F.col("payload").alias("raw_payload"))
+    log.write("drift_findings", table, batch_id, dr.drift_report(payloads, expected).withColumnRenamed("raw_id", "source_key"))
+    action = F.col("action")
+    log.write("run_history", table, batch_id, written.agg(
+        F.when(F.count_if(action == "rejected") > 0, "partial").otherwise("success").alias("status"),
+        F.count_if(action != "unchanged").alias("records_extracted"), F.count_if(action.isin("insert", "update")).alias("records_loaded"),
+        F.count_if(action == "unchanged").alias("records_skipped"), F.count_if(action == "rejected").alias("records_failed")))
+
+
+def start(log: IngestLog, landing: dict[str, str], raw: DataFrame, expected: DataFrame, checkpoints: DataFrame,
+          files_per_batch: int = 100) -> list[StreamingQuery]:
+    """Stream all that has landed below each table's ``landing`` path into ``log``; a restart goes on where it stopped."""
+    def begin(table: str, path: str) -> StreamingQuery:
+        # A file stream takes a single file only where a pattern names it.
+        stream = (log.spark.readStream.schema(log.spark.read.parquet(path).schema).option("maxFilesPerTrigger", files_per_batch)
+                  .parquet(f"{path[:-1]}[{path[-1]}]"))
+        return (stream.writeStream.foreachBatch(lambda rows, batch_id: record(log, table, rows, batch_id, landing, raw, expected, checkpoints))
+                .option("checkpointLocation", f"{log.root}/_progress/{table}").trigger(availableNow=True).start())
+
+    return [begin(table, path) for table, path in landing.items()]
+
+
+def unified_state(log: IngestLog, unified: DataFrame, raw: DataFrame) -> DataFrame:
+    """The unified store after the stream, one row per source type and natural key.
+
+    Of each record the version fetched last counts.  Where that is refused, or
+    equals what was stored before, the stored record stays as it is; so does
+    one that the newest landing of its CSV file no longer holds.  Stored
+    records are keyed by their raw record's natural key; of several with the
+    same key, the one with the newest payload stays.
     """
-    state = StreamState(spark, state_root, spark.createDataFrame([], "source_name string, last_source_id string"))
-    versions = state.versions()
-    stored = unified.join(raw.select("raw_id", F.col("source_id").alias("_natural")), "raw_id", "left").select(
-        "source_type", F.coalesce("_natural", "source_id").alias("source_key"),
-        *[c for c in ld.CONTENT if c != "content"])
-    if versions is None:
-        return stored
-    accepted = versions.where(~F.col("rejected")).select("source_type", "source_key",
-                                                         *[c for c in ld.CONTENT if c != "content"])
-    untouched = stored.join(versions.select("source_type", "source_key"), ["source_type", "source_key"], "left_anti")
-    return accepted.unionByName(untouched)
-
-
-def landed_order_column(table: str) -> str:
-    """The column a landed table arrives in order of."""
-    return "fetched_at" if table == "feed_docs" else "landed_at"
-
+    versions, keys = log.read("versions"), ["source_type", "source_key"]
+    columns = [*keys, *(c for c in ld.CONTENT if c != "content")]
+    newest = mg.latest_per_key(versions.where("source_key is not null"), keys, ["version_at", "version_id", -F.col("position")])
+    files = (versions.where("source_file is not null").groupBy("source_file")
+             .agg(F.max(F.struct("version_at", "version_id")).alias("landing")))
+    gone = F.coalesce(F.struct("version_at", "version_id") < F.col("landing"), F.lit(False))
+    loaded = newest.join(files, "source_file", "left").where(F.col("action").isin("insert", "update") & ~gone).select(*columns)
+    stored = (unified.join(raw.select("raw_id", F.col("source_id").alias("natural"), "ingested_at"), "raw_id", "left")
+              .withColumn("source_key", F.coalesce("natural", "source_id")))
+    stored = mg.latest_per_key(stored.select(*columns, "ingested_at", "raw_id", "id"), keys, ["ingested_at", "raw_id", "id"])
+    return loaded.unionByName(stored.join(loaded.select(*keys), keys, "left_anti").select(*columns))
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unified store after everything landed was read as streams; equal to a batch load of it."""
+    prepare(spark)
+    raw, expected, checkpoints, unified = (read_table(spark, tables_dir, t) for t in (
+        "raw_payloads", "expected_fields", "checkpoint_state", "unified_records"))
+    scope = content_name(run_name(spark, tables_dir, "stream_ingest", *LANDED), raw, expected, checkpoints)
+    log = IngestLog(spark, store_for(spark, tables_dir, scope).root)
+    for query in start(log, {t: f"{tables_dir.rstrip('/')}/{t}.parquet" for t in LANDED}, raw, expected, checkpoints):
+        query.awaitTermination()
+    return unified_state(log, unified, raw)

@@ -76,8 +76,14 @@ class IngestLog:
         return runs if table == "run_history" else all_rows(table).join(runs.select("stream", "batch"), ["stream", "batch"], "left_semi")
 
     def rejects(self) -> DataFrame:
-        """Every refused version, with its reason and payload."""
-        return self.read("versions").where("action = 'rejected'").select("source_key", "source_name", "reason", "payload", "stream", "batch")
+        """Every refused version once, also where two streams came upon it."""
+        version = ["source_type", "source_key", "version_at", "version_id"]
+        return (self.read("versions").where("action = 'rejected'").select(*version, "source_name", "reason", "payload")
+                .dropDuplicates(version))
+
+    def findings(self) -> DataFrame:
+        """Every drift finding on a record once, whichever streams and versions had it."""
+        return self.read("drift_findings").drop("stream", "batch").distinct()
 
 
 def touched_records(table: str, rows: DataFrame, landing: dict[str, str], checkpoints: DataFrame) -> DataFrame:

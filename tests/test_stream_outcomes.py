@@ -65,3 +65,16 @@ def test_outcomes(spark, data_root, folder, files, monkeypatch):
     assert {r.response_id: r.reason for r in log.read("rejects").collect()} == {i: r for i, r in reasons.items() if r}
     assert {r.response_id for r in log.unified_store().collect()} == {i for i, (o, *_) in want.items() if o == "current"}
     assert log.read("drift_findings").count() == sum(n for i, n in drifts.items() if reasons[i] not in outcomes.NO_FIELDS)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path, monkeypatch):
+    at = "timestamp '2024-01-15 10:00:00'"
+    spark.range(0, 6, 1, 6).selectExpr("id response_id", "id poll_id", "'btc-bitcoin' coin_id", f"{at} fetched_at", f"{at} landed_at",
+                                       "200L http_status", """'{"id":"btc-bitcoin"}' body""").write.parquet(f"{tmp_path}/ticker_responses.parquet")
+    spark.createDataFrame([("api", "id", "str")], "source_type string, field_name string, expected_type string").write.parquet(
+        f"{tmp_path}/expected_fields.parquet")
+    batches, record = [], outcomes.ResponseLog.record
+    monkeypatch.setattr(outcomes.ResponseLog, "record", lambda log, rows, batch, expected: (batches.append(batch), record(log, rows, batch, expected)))
+    found = {r.response_id: r.outcome for r in outcomes.stream_outcomes(spark, str(tmp_path)).collect()}
+    assert found == {**dict.fromkeys(range(5), "superseded"), 5: "current"}
+    assert batches == [0]

@@ -25,14 +25,17 @@ from tributary.operators import market as mk
 from tributary.operators.merge import CONTENT_FIELDS, latest_per_key
 from tributary.plans.common import content_name, store_for
 from tributary.sources.market import TICKER_PROVIDER
-from tributary.sources.tables import read_table
+from tributary.sources.tables import PAYLOAD_KEYS, read_table, spread
 
+# Each micro-batch costs some thirty Spark jobs, whatever its size.
+FILES_PER_BATCH = 100
 # Bodies that hold no fields to compare with the contract.
 NO_FIELDS = ("http_status", "invalid_json", "not_object")
 TABLES = {
     "responses": "response_id long, poll_id long, coin_id string, fetched_at timestamp, http_status long, body_digest string, "
                  "reason string, drifts long, source_key string",
-    "raw": "response_id long, source_key string, fetched_at timestamp, payload string",
+    "raw": "response_id long, poll_id long, coin_id string, fetched_at timestamp, http_status long, reason string, source_key string, "
+           "payload string",
     "unified": "response_id long, source_key string, " + ", ".join(
         f"{c} {dict(tags='array<string>', published_at='timestamp').get(c, 'string')}" for c in CONTENT_FIELDS),
     "rejects": "response_id long, reason string, payload string",
@@ -68,19 +71,23 @@ class ResponseLog:
         return runs if table == "run_history" else all_rows(table).join(runs.select("batch"), "batch", "left_semi")
 
     def record(self, rows: DataFrame, batch_id: int, expected: DataFrame) -> None:
-        """Judge one micro-batch and write all that follows from it."""
+        """Judge one micro-batch and write all that follows from it.
+
+        Responses are read and judged once, into the raw table, on all cores;
+        the other tables follow from that one.
+        """
         key = mk.snapshot_key(TICKER_PROVIDER, F.col("coin_id"), F.col("fetched_at"))
-        judged = mk.reject_reasons(rows).withColumns({"source_key": key, "payload": F.col("body")})
-        raw = self._write("raw", batch_id, judged)
-        reasons = judged.select("response_id", "reason")
-        typed = raw.join(reasons.where(F.coalesce("reason", F.lit("")).isin(*NO_FIELDS)), "response_id", "left_anti").select(
+        rows = spread(rows, PAYLOAD_KEYS["ticker_responses"])
+        raw = self._write("raw", batch_id, mk.reject_reasons(rows).withColumns({"source_key": key, "payload": F.col("body")}))
+        typed = raw.where(~F.coalesce("reason", F.lit("")).isin(*NO_FIELDS)).select(
             F.col("response_id").alias("raw_id"), F.lit("api").alias("raw_table"), F.col("payload").alias("raw_payload"))
         findings = self._write("drift_findings", batch_id, dr.drift_report(typed, expected).withColumnRenamed("raw_id", "response_id"))
         counts = findings.groupBy("response_id").agg(F.count(F.lit(1)).alias("drifts"))
-        known = self._write("responses", batch_id, judged.withColumn("body_digest", F.sha2("body", 256)).join(counts, "response_id", "left")
+        narrow = raw.withColumn("body_digest", F.sha2("payload", 256)).drop("payload")
+        known = self._write("responses", batch_id, narrow.join(counts, "response_id", "left")
                             .withColumn("drifts", F.coalesce("drifts", F.lit(0)).cast("long")))
-        self._write("rejects", batch_id, judged.where("reason is not null"))
-        good = with_parsed_json(judged.where("reason is null"), "body")
+        self._write("rejects", batch_id, raw.where("reason is not null"))
+        good = with_parsed_json(raw.where("reason is null").withColumnRenamed("payload", "body"), "body")
         self._write("unified", batch_id, mk.normalize_tickers(good))
         self._write("run_history", batch_id, known.agg(
             F.when(F.count("reason") > 0, "partial").otherwise("success").alias("status"), F.count(F.lit(1)).alias("records_extracted"),
@@ -107,7 +114,8 @@ class ResponseLog:
 
     def raw_store(self) -> DataFrame:
         """The latest payload of every key, rejected ones included."""
-        return latest_per_key(self.read("raw").drop("batch"), ["source_key"], ["fetched_at", "response_id"])
+        return latest_per_key(self.read("raw").select("response_id", "source_key", "fetched_at", "payload"), ["source_key"],
+                              ["fetched_at", "response_id"])
 
     def unified_store(self) -> DataFrame:
         """The normalised current responses."""
@@ -130,5 +138,5 @@ def stream_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = f"{tables_dir.rstrip('/')}/ticker_responses.parquet"
     store = store_for(spark, tables_dir, content_name("stream_outcomes", spark.read.parquet(landing), expected))
     log = ResponseLog(spark, store.root)
-    start(log, landing, expected).awaitTermination()
+    start(log, landing, expected, FILES_PER_BATCH).awaitTermination()
     return log.outcomes()

@@ -70,3 +70,9 @@ def test_scan_on_odd_tables(spark, data_root):
     folder = odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.001")
     df = spark.read.parquet(os.path.join(folder, "csv_files.parquet"))
     check(spark, df.select("file_id", "file_name", "content"))
+
+
+def test_the_head_of_a_file_is_cut_into_records_once(spark):
+    texts = spark.range(1).select(F.col("id").cast("string").alias("text"))
+    plan = texts.select(src.detect_delimiter(F.col("text")).alias("delimiter"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("regexp_extract_all") == 1
